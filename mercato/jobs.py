@@ -8,7 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import customers, delivery, quality, revenue, reviews, scorecard, sellers
+from mercato.plans import (
+    customers,
+    delivery,
+    geography,
+    payments,
+    quality,
+    reporting,
+    revenue,
+    reviews,
+    scorecard,
+    sellers,
+)
+from mercato.session import job_dir
+from mercato.sources import io, loading
 from mercato.sources.marketplace import read_marketplace
 
 
@@ -224,3 +237,54 @@ def order_lifecycle_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return scorecard.kpi_scorecard(_m(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.top_products(_m(spark, root))
+
+
+# Geography and payments
+def zip_prefix_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    return geography.zip_prefix_coordinates(_m(spark, root))
+
+
+def geolocation_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    return geography.geolocation_cleanup(_m(spark, root))
+
+
+def delivery_distance_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    return geography.delivery_distance_by_seller(_m(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_reconciliation(_m(spark, root))
+
+
+# Jobs that write: their output goes under <spark.checkpoint.dir>/mercato/<job>.
+def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.upsert_reviews(_m(spark, root).order_reviews, job_dir(spark, "dedupe_reviews") + "/reviews")
+
+
+def load_marketplace_tables(spark: SparkSession, root: str) -> DataFrame:
+    return loading.load_marketplace_tables(spark, root, job_dir(spark, "load_marketplace_tables"))
+
+
+def load_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return loading.reject_reasons(_m(spark, root))
+
+
+def seller_health_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.seller_health_scoring(_m(spark, root), job_dir(spark, "seller_health_scoring"))
+
+
+def export_report(spark: SparkSession, root: str) -> DataFrame:
+    detail = sellers.seller_health_detail(_m(spark, root))
+    return io.export_report(detail, job_dir(spark, "export_report") + "/seller_health_detail")
+
+
+def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.build_sales_fact(_m(spark, root), job_dir(spark, "build_sales_fact") + "/sales_fact")
+
+
+def reporting_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.reporting_refresh(spark, root, job_dir(spark, "reporting_refresh"))

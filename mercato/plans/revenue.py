@@ -223,3 +223,19 @@ def revenue_by_state(m: Marketplace, n: int = 10, grain: str = "item") -> DataFr
         avg.alias("avg_order_value"),
     )
     return top_k(out, n, [F.col("revenue").desc(), F.col("state").asc_nulls_first()])
+
+
+def top_products(m: Marketplace, n: int = 20) -> DataFrame:
+    """The `n` products with most item rows among delivered orders, with their item count.
+
+    Counts are exact (partial counts per task, merged per product), which is within any
+    error bound an approximate heavy-hitter sketch would give; the top `n` are taken with
+    a distributed partial top-k.
+    """
+    counts = (
+        delivered_items(m)
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).cast("long").alias("items_estimate"))
+    )
+    return top_k(counts, n, [F.col("items_estimate").desc(), F.col("product_id").asc()])

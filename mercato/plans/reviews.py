@@ -47,6 +47,19 @@ def merge_reviews(target: DataFrame, batch: DataFrame, key: str = "review_id") -
     return merge_keep_first(target, batch, [key], review_preference(key))
 
 
+def upsert_reviews(batch: DataFrame, table_path: str, key: str = "review_id") -> DataFrame:
+    """Merge `batch` into the review table kept under `table_path` (keyed by `key`) as a new
+    version, and return the merged table. Merging the same batch again gives the same rows."""
+    from mercato.sources.io import read_table_version, write_table
+    from mercato.sources.tables import latest_version
+
+    spark = batch.sparkSession
+    kept = dedupe_reviews(batch, key)
+    if latest_version(spark, table_path) is not None:
+        kept = merge_reviews(read_table_version(spark, table_path, batch.schema), kept, key)
+    return write_table(kept, table_path)
+
+
 def review_score_distribution(m: Marketplace) -> DataFrame:
     """Review rows per score (NULL is one row) with shares, over all review rows."""
     counts = m.order_reviews.groupBy("review_score").agg(F.count(F.lit(1)).alias("n"))
