@@ -23,6 +23,7 @@ from mercato.plans import (
 from mercato.session import job_dir
 from mercato.sources import io, loading
 from mercato.sources.marketplace import read_marketplace
+from mercato.streaming import order_streams, review_streams
 
 
 def _m(spark: SparkSession, root: str):
@@ -262,11 +263,11 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 # Jobs that write: their output goes under <spark.checkpoint.dir>/mercato/<job>.
 def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.upsert_reviews(_m(spark, root).order_reviews, job_dir(spark, "dedupe_reviews") + "/reviews")
+    return reviews.upsert_reviews(_m(spark, root).order_reviews, job_dir(spark, "dedupe_reviews", root) + "/reviews")
 
 
 def load_marketplace_tables(spark: SparkSession, root: str) -> DataFrame:
-    return loading.load_marketplace_tables(spark, root, job_dir(spark, "load_marketplace_tables"))
+    return loading.load_marketplace_tables(spark, root, job_dir(spark, "load_marketplace_tables", root))
 
 
 def load_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
@@ -274,17 +275,35 @@ def load_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_health_scoring(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.seller_health_scoring(_m(spark, root), job_dir(spark, "seller_health_scoring"))
+    return reporting.seller_health_scoring(_m(spark, root), job_dir(spark, "seller_health_scoring", root))
 
 
 def export_report(spark: SparkSession, root: str) -> DataFrame:
     detail = sellers.seller_health_detail(_m(spark, root))
-    return io.export_report(detail, job_dir(spark, "export_report") + "/seller_health_detail")
+    return io.export_report(detail, job_dir(spark, "export_report", root) + "/seller_health_detail")
 
 
 def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.build_sales_fact(_m(spark, root), job_dir(spark, "build_sales_fact") + "/sales_fact")
+    return reporting.build_sales_fact(_m(spark, root), job_dir(spark, "build_sales_fact", root) + "/sales_fact")
 
 
 def reporting_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.reporting_refresh(spark, root, job_dir(spark, "reporting_refresh"))
+    return reporting.reporting_refresh(spark, root, job_dir(spark, "reporting_refresh", root))
+
+
+# Streaming: tables are read as files arriving in `root`; progress and state are kept under
+# the job folder, so a second call resumes where the first stopped.
+def streaming_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return order_streams.monthly_revenue_stream(spark, root, job_dir(spark, "streaming_monthly_revenue", root))
+
+
+def streaming_seller_late_counts(spark: SparkSession, root: str) -> DataFrame:
+    return order_streams.seller_late_counts_stream(spark, root, job_dir(spark, "streaming_seller_late_counts", root))
+
+
+def streaming_review_score_counts(spark: SparkSession, root: str) -> DataFrame:
+    return review_streams.review_score_counts(spark, root, job_dir(spark, "streaming_review_score_counts", root))
+
+
+def streaming_review_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return review_streams.review_ingest(spark, root, job_dir(spark, "streaming_review_ingest", root))

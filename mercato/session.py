@@ -7,6 +7,8 @@ every executor (HDFS, object store or a shared mount), which is also what checkp
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,13 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, folder: str | None = None) -> str:
-    """`folder` if given, else `<shared>/mercato/<job>`."""
-    return folder.rstrip("/") if folder else f"{shared_dir(spark)}/mercato/{job}"
+def job_dir(spark: SparkSession, job: str, source: str, folder: str | None = None) -> str:
+    """`folder` if given, else `<shared>/mercato/<job>/<tag of source>`.
+
+    Outputs are kept apart per input folder, so the same job over two inputs never merges
+    one input's state or tables into the other's.
+    """
+    if folder:
+        return folder.rstrip("/")
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/mercato/{job}/{tag}"
