@@ -21,6 +21,8 @@ from mercato.sources.tables import latest_version, new_version
 CSV_NULL = "\\N"
 CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Timestamps keep all six fractional digits in delimited exports.
+CSV_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
 def read_raw_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
@@ -57,7 +59,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv") -> str:
         df.write.parquet(folder)
     elif fmt == "csv":
         df.write.options(header="true", escape='"', quote='"', nullValue=CSV_NULL, emptyValue='""',
-                         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(folder)
+                         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", **CSV_TIMES).csv(folder)
     else:
         raise ValueError("fmt must be 'csv' or 'parquet'")
     return folder
@@ -72,7 +74,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "
         return spark.read.schema(schema).parquet(folder)
     return (
         spark.read.options(**CSV_READ)
-        .options(nullValue=CSV_NULL, emptyValue="")
+        .options(nullValue=CSV_NULL, emptyValue="", **CSV_TIMES)
         .schema(schema)
         .csv(folder)
     )
