@@ -12,6 +12,7 @@ from mercato.plans import (
     customers,
     delivery,
     geography,
+    models,
     payments,
     quality,
     reporting,
@@ -307,3 +308,24 @@ def streaming_review_score_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_review_ingest(spark: SparkSession, root: str) -> DataFrame:
     return review_streams.review_ingest(spark, root, job_dir(spark, "streaming_review_ingest", root))
+
+
+# Models
+def negative_review_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.negative_review_model(_m(spark, root))
+
+
+def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.late_delivery_model(_m(spark, root))
+
+
+def review_text_score_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.review_text_score_model(_m(spark, root))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.revenue_forecast(_m(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segments(_m(spark, root))
