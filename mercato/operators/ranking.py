@@ -57,8 +57,11 @@ def rank_and_position(
 
     `value` must not be NULL. Boundaries come from `percentile_approx` as a one-row
     DataFrame; the per-range counts have at most `ranges` rows, so both joins are
-    broadcasts of a proven size.
+    broadcasts of a proven size. The input is read three times (boundaries, range sizes,
+    ranks), so it is first written once with `checkpoint()` to the shared checkpoint
+    folder: the upstream joins run once, and a lost executor re-reads the written rows.
     """
+    df = df.checkpoint()
     v = F.col(value)
     fractions = [i / ranges for i in range(1, ranges)]
     bounds = df.agg(F.percentile_approx(v, fractions, 1000).alias("_bounds"))

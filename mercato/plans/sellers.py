@@ -239,6 +239,8 @@ def seller_ranking(m: Marketplace, min_orders: int = 10, n: int = 20, grain: str
             ratio("score_sum", "scored").alias("avg_review_score"),
         )
     )
+    # Written once: both the count and the top rows read it.
+    kept_sellers = kept_sellers.checkpoint()
     total = kept_sellers.agg(F.count(F.lit(1)).alias("_total"))
     head = top_k(kept_sellers, n, [F.col("total_revenue").desc(), F.col("seller_id").asc()]).crossJoin(total)
     by_value = Window.orderBy(F.col("total_revenue").desc())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from mercato.sources.schema import HEADER_ALIASES, TABLES
 
@@ -55,10 +57,28 @@ class Marketplace:
         return Marketplace(**current)
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one table from `<root>/<stem>.parquet` and conform it to its declared schema."""
+def read_table(spark: SparkSession, root: str, table: str, infer: bool = False) -> DataFrame:
+    """Read one table from `<root>/<stem>.parquet` with its declared schema.
+
+    The declared schema is handed to the reader, so opening a table reads no file footers.
+    A misspelt header is read alongside the declared one and the two are coalesced, so
+    files with either spelling load. With `infer=True` the stored schema is read instead
+    and values are cast to the declared types.
+    """
     spec = TABLES[table]
-    return conform_schema(spark.read.parquet(f"{root.rstrip('/')}/{spec.stem}.parquet"), table)
+    path = f"{root.rstrip('/')}/{spec.stem}.parquet"
+    if infer:
+        return conform_schema(spark.read.parquet(path), table)
+    types = dict(spec.columns)
+    aliases = {old: new for old, new in HEADER_ALIASES.items() if new in types}
+    schema = StructType(list(spec.schema.fields) + [StructField(old, types[new], True) for old, new in aliases.items()])
+    df = spark.read.schema(schema).parquet(path)
+    if not aliases:
+        return df
+    spelt = {new: old for old, new in aliases.items()}
+    return df.select(*[
+        F.coalesce(F.col(n), F.col(spelt[n])).alias(n) if n in spelt else F.col(n) for n in spec.column_names
+    ])
 
 
 def read_marketplace(spark: SparkSession, root: str) -> Marketplace:
