@@ -55,22 +55,22 @@ def rank_and_position(
     """Add the global RANK() of `value`, the 1-based position under (value, *tie_breakers),
     and the row count, without funnelling all rows through one task.
 
-    `value` must not be NULL. Boundaries come from `percentile_approx` as a one-row
-    DataFrame; the per-range counts have at most `ranges` rows, so both joins are
-    broadcasts of a proven size. The input is read three times (boundaries, range sizes,
+    `value` must not be NULL. Boundaries come from `percentile_approx` as a scalar
+    subquery of at most `ranges - 1` values; the per-range counts have at most `ranges`
+    rows, so joining them back is a broadcast of a proven size. The input is read three times (boundaries, range sizes,
     ranks), so it is first written once with `checkpoint()` to the shared checkpoint
     folder: the upstream joins run once, and a lost executor re-reads the written rows.
     """
     df = df.checkpoint()
     v = F.col(value)
     fractions = [i / ranges for i in range(1, ranges)]
-    bounds = df.agg(F.percentile_approx(v, fractions, 1000).alias("_bounds"))
+    bounds = df.agg(F.percentile_approx(v, fractions, 1000)).scalar()
     # Range index grows as the value moves later in the ordering; equal values share a range.
     if descending:
         range_idx = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
     else:
         range_idx = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
-    ranged = df.crossJoin(F.broadcast(bounds)).withColumn("_range", range_idx).drop("_bounds")
+    ranged = df.withColumn("_bounds", bounds).withColumn("_range", range_idx).drop("_bounds")
 
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -60,10 +60,10 @@ def _order_features(m: Marketplace) -> DataFrame:
 
 def _share_by(train: DataFrame, key: str, label: str, name: str, prior: float = 20.0) -> DataFrame:
     """Smoothed training-period share of `label` per `key` (a target encoding)."""
-    overall = train.agg(F.avg(F.col(label).cast("double")).alias("_p"))
+    overall = train.agg(F.avg(F.col(label).cast("double"))).scalar()
     per_key = train.groupBy(key).agg(F.sum(F.col(label).cast("double")).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return per_key.crossJoin(overall).select(
-        key, ((F.col("_s") + F.lit(prior) * F.col("_p")) / (F.col("_n") + F.lit(prior))).alias(name)
+    return per_key.select(
+        key, ((F.col("_s") + F.lit(prior) * overall) / (F.col("_n") + F.lit(prior))).alias(name)
     )
 
 
@@ -180,12 +180,12 @@ def revenue_forecast(m: Marketplace, horizon: int = 3, min_orders_share: float =
     per_order = items_per_order(m.order_items).join(
         delivered_orders(m).select("order_id", month_of("order_purchase_timestamp").alias("month")), "order_id")
     months = per_order.groupBy("month").agg(F.sum("price_sum").alias("revenue"), F.count(F.lit(1)).alias("orders"))
-    median = months.agg(F.percentile_approx("orders", 0.5).alias("median_orders"))
-    full = months.crossJoin(median).where(F.col("orders") >= F.col("median_orders") * F.lit(min_orders_share))
-    first = full.agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    data = full.crossJoin(first).select(
-        "month", "revenue", "last",
-        (month_index("month") - month_index("first")).cast("double").alias("t"),
+    median = months.agg(F.percentile_approx("orders", 0.5)).scalar()
+    full = months.where(F.col("orders") >= median * F.lit(min_orders_share))
+    first, last = full.agg(F.min("month")).scalar(), full.agg(F.max("month")).scalar()
+    data = full.select(
+        "month", "revenue", last.alias("last"),
+        (month_index("month") - month_index(first)).cast("double").alias("t"),
         F.log(F.col("revenue").cast("double")).alias("y"),
     )
     assembler = VectorAssembler(inputCols=["t"], outputCol="features")
@@ -219,8 +219,7 @@ def customer_segments(m: Marketplace, k: int = 4, seed: int = 7) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum("price_sum").alias("monetary"),
     )
-    end = persons.agg(F.max("last").alias("end"))
-    rfm = persons.crossJoin(end).select(
+    rfm = persons.withColumn("end", persons.agg(F.max("last")).scalar()).select(
         "customer_unique_id",
         _days("last", "end").alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),

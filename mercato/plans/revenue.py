@@ -40,9 +40,9 @@ def revenue_overview(m: Marketplace, grain: str = "item") -> DataFrame:
         F.sum("n_items").alias("n_items"),
         F.count(F.lit(1)).alias("total_orders"),
     )
-    sellers = m.order_items.agg(F.count_distinct("seller_id").alias("active_sellers"))
+    active_sellers = m.order_items.agg(F.count_distinct("seller_id")).scalar()
     avg = ratio("weighted", "n_items") if grain == "item" else ratio("total", "total_orders")
-    return orders.crossJoin(sellers).select(
+    return orders.withColumn("active_sellers", active_sellers).select(
         money("total").alias("total"),
         money("total_freight").alias("total_freight"),
         avg.alias("avg_order_value"),

@@ -176,10 +176,8 @@ def duplicate_review_ids(m: Marketplace) -> DataFrame:
         F.sum(F.when(F.col("review_id").isNull(), F.col("rows")).otherwise(0)).alias("null_rows"),
         F.count(F.when(F.col("review_id").isNotNull() & (F.col("orders") > 1), 1)).alias("ids_on_several_orders"),
     )
-    copies = r.groupBy(*r.columns).agg(F.count(F.lit(1)).alias("c")).agg(
-        F.sum(F.col("c") - 1).alias("exact_repeat_rows")
-    )
-    return ids.crossJoin(copies).select(
+    exact_repeat_rows = r.groupBy(*r.columns).agg(F.count(F.lit(1)).alias("c")).agg(F.sum(F.col("c") - 1)).scalar()
+    return ids.withColumn("exact_repeat_rows", exact_repeat_rows).select(
         F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"),
         F.col("distinct_ids").cast("long").alias("distinct_ids"),
         F.col("repeated_ids").cast("long").alias("repeated_ids"),

@@ -27,8 +27,12 @@ KPI_METRICS = (
 
 
 def _one(df: DataFrame, value, name: str) -> DataFrame:
-    """Exactly one row holding `value` (NULL when `df` is empty)."""
-    return df.agg(F.max(value).cast("decimal(38,2)").alias(name))
+    """Exactly one (position, metric, value) row holding `value` (NULL when `df` is empty)."""
+    return df.agg(
+        F.lit(KPI_METRICS.index(name)).alias("_position"),
+        F.lit(name).alias("metric"),
+        F.max(value).cast("decimal(38,2)").alias("value"),
+    )
 
 
 def kpi_scorecard(m: Marketplace, start: str = "2017-01-01", end: str = "2018-08-01",
@@ -38,7 +42,7 @@ def kpi_scorecard(m: Marketplace, start: str = "2017-01-01", end: str = "2018-08
     values = [
         _one(overview, F.col("total"), "total_gmv"),
         _one(overview, F.col("avg_order_value"), "avg_order_value"),
-        m.orders.agg(F.count(F.when(is_delivered(), 1)).cast("decimal(38,2)").alias("delivered_orders")),
+        _one(m.orders.where(is_delivered()).agg(F.count(F.lit(1)).alias("n")), F.col("n"), "delivered_orders"),
         _one(delivery_overview(m), F.col("on_time_pct"), "on_time_rate_pct"),
         _one(seller_concentration(m).where(F.col("seller_group") == "Top 10%"), F.col("revenue_pct"),
              "top_decile_revenue_pct"),
@@ -47,5 +51,5 @@ def kpi_scorecard(m: Marketplace, start: str = "2017-01-01", end: str = "2018-08
         _one(repeat_customer_rate(m), F.col("repeat_rate_pct"), "repeat_rate_pct"),
         _one(loyal_ltv_multiple(m), F.col("value"), "loyal_ltv_multiple"),
     ]
-    row = reduce(lambda a, b: a.crossJoin(b), values)
-    return row.unpivot([], list(KPI_METRICS), "metric", "value")
+    # Nine one-row results; the union keeps them in the order of KPI_METRICS.
+    return reduce(DataFrame.unionByName, values).orderBy("_position").drop("_position")

@@ -241,8 +241,9 @@ def seller_ranking(m: Marketplace, min_orders: int = 10, n: int = 20, grain: str
     )
     # Written once: both the count and the top rows read it.
     kept_sellers = kept_sellers.checkpoint()
-    total = kept_sellers.agg(F.count(F.lit(1)).alias("_total"))
-    head = top_k(kept_sellers, n, [F.col("total_revenue").desc(), F.col("seller_id").asc()]).crossJoin(total)
+    total = kept_sellers.agg(F.count(F.lit(1))).scalar()
+    head = top_k(kept_sellers, n, [F.col("total_revenue").desc(), F.col("seller_id").asc()]).withColumn(
+        "_total", total)
     by_value = Window.orderBy(F.col("total_revenue").desc())
     by_position = Window.orderBy(F.col("total_revenue").desc(), F.col("seller_id").asc())
     return head.select(

@@ -123,16 +123,14 @@ def load_marketplace_tables(spark: SparkSession, root: str, out: str) -> DataFra
             bad.write.parquet(f"{run}/quarantine/{spec.stem}")
         finally:
             judged.unpersist()
-        loaded = spark.read.schema(good.schema).parquet(f"{run}/tables/{spec.stem}").agg(
-            F.count(F.lit(1)).alias("loaded"))
+        loaded = spark.read.schema(good.schema).parquet(f"{run}/tables/{spec.stem}").agg(F.count(F.lit(1))).scalar()
         rejected = spark.read.schema(bad.schema).parquet(f"{run}/quarantine/{spec.stem}").agg(
-            F.count(F.lit(1)).alias("rejected"))
-        read = source.agg(F.count(F.lit(1)).alias("read"))
-        counts.append(read.crossJoin(loaded).crossJoin(rejected).select(
+            F.count(F.lit(1))).scalar()
+        counts.append(source.agg(F.count(F.lit(1)).alias("read")).select(
             F.lit(spec.stem).alias("table_name"),
             F.col("read").cast("long").alias("rows_read"),
-            F.col("loaded").cast("long").alias("rows_loaded"),
-            F.col("rejected").cast("long").alias("rows_rejected"),
+            loaded.cast("long").alias("rows_loaded"),
+            rejected.cast("long").alias("rows_rejected"),
         ))
     mark_complete(spark, run)
     return reduce(lambda a, b: a.unionByName(b), counts)

@@ -79,8 +79,9 @@ def test_approx_distinct_persons_within_bound(m):
 
 
 def test_kpi_scorecard_agrees_with_its_sources(m):
-    kpi = {r.metric: r.value for r in scorecard.kpi_scorecard(m).collect()}
-    assert len(kpi) == 9
+    rows = scorecard.kpi_scorecard(m).collect()
+    assert [r.metric for r in rows] == list(scorecard.KPI_METRICS)
+    kpi = {r.metric: r.value for r in rows}
     from mercato.plans import revenue
     assert kpi["total_gmv"] == revenue.revenue_overview(m).first().total
     assert kpi["on_time_rate_pct"] == delivery.delivery_overview(m).first().on_time_pct
