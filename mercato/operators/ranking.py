@@ -10,6 +10,7 @@ always fall in the same range, so ranks with ties stay exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,8 +56,9 @@ def rank_and_position(
     """Add the global RANK() of `value`, the 1-based position under (value, *tie_breakers),
     and the row count, without funnelling all rows through one task.
 
-    `value` must not be NULL. Boundaries come from `percentile_approx` as a scalar
-    subquery of at most `ranges - 1` values; the per-range counts have at most `ranges`
+    `value` must not be NULL. Boundaries come from `percentile_approx`: at most
+    `ranges - 1` values, fetched once and inlined as a literal array (as Spark's own range
+    partitioning does with its sampled bounds); the per-range counts have at most `ranges`
     rows, so joining them back is a broadcast of a proven size. The input is read three times (boundaries, range sizes,
     ranks), so it is first written once with `checkpoint()` to the shared checkpoint
     folder: the upstream joins run once, and a lost executor re-reads the written rows.
@@ -64,13 +66,11 @@ def rank_and_position(
     df = df.checkpoint()
     v = F.col(value)
     fractions = [i / ranges for i in range(1, ranges)]
-    bounds = df.agg(F.percentile_approx(v, fractions, 1000)).scalar()
+    bounds = df.agg(F.percentile_approx(v, fractions, 1000)).first()[0] or []
     # Range index grows as the value moves later in the ordering; equal values share a range.
-    if descending:
-        range_idx = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
-    else:
-        range_idx = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
-    ranged = df.withColumn("_bounds", bounds).withColumn("_range", range_idx).drop("_bounds")
+    passed = [(F.lit(b) > v) if descending else (F.lit(b) < v) for b in bounds]
+    range_idx = reduce(lambda a, b: a + b, [p.cast("int") for p in passed], F.lit(0))
+    ranged = df.withColumn("_range", range_idx)
 
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ its items twice. The `*_order_grain` variants first keep one review per order wi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import SECONDS_PER_DAY, first_match, percent, ratio
@@ -20,18 +20,18 @@ from mercato.sources.marketplace import Marketplace
 REVIEW_KEYS = ("review_id", "order_id")
 
 
-def review_preference(key: str) -> list[Column]:
-    """Which review row to keep per key: latest answer (NULL last), then latest creation,
-    highest score (NULL last), then title and message ascending (NULL last); the other id
-    breaks any remaining tie so the choice is deterministic."""
+def review_preference(key: str) -> list[tuple[str, bool]]:
+    """Which review row to keep per key, as (column, descending) with NULLs last: latest
+    answer, then latest creation, highest score, then title and message ascending; the other
+    id breaks any remaining tie so the choice is deterministic."""
     other = "order_id" if key == "review_id" else "review_id"
     return [
-        F.col("review_answer_timestamp").desc_nulls_last(),
-        F.col("review_creation_date").desc_nulls_last(),
-        F.col("review_score").desc_nulls_last(),
-        F.col("review_comment_title").asc_nulls_last(),
-        F.col("review_comment_message").asc_nulls_last(),
-        F.col(other).asc_nulls_last(),
+        ("review_answer_timestamp", True),
+        ("review_creation_date", True),
+        ("review_score", True),
+        ("review_comment_title", False),
+        ("review_comment_message", False),
+        (other, False),
     ]
 
 

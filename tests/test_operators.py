@@ -1,5 +1,6 @@
 """Custom operators against brute-force versions over small inputs built here."""
 
+import datetime
 import random
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from mercato.functions.expressions import percent, ratio
 from mercato.functions.text import fold_city
 from mercato.operators.components import min_label_components
+from mercato.operators.dedupe import keep_first
 from mercato.operators.ranking import rank_and_position, tile_of_position
 from tests.operators_support import components_by_union_find
 
@@ -67,3 +69,24 @@ def test_fold_city():
     assert fold_city("sao\tpaulo") == "sao paulo"
     assert fold_city("Itaú de Minas") == "itau de minas"
     assert fold_city(None) is None
+
+
+def test_keep_first_matches_window_over_odd_rows(spark):
+    rnd = random.Random(11)
+    base = datetime.datetime(2018, 3, 11, 2, 30)
+    stamps = [None, base, base + datetime.timedelta(microseconds=1), base - datetime.timedelta(days=400)]
+    rows = []
+    for i in range(600):
+        # one hot key holds half of the rows; a NULL key and exact repeats are included
+        k = "hot" if i % 2 == 0 else rnd.choice(["a", "b", "c", None, f"u{i}"])
+        rows.append((k, rnd.choice(stamps), rnd.choice([None, -2147483648, 0, 3, 5, 2147483647]),
+                     rnd.choice([None, "", "x", "y"]), rnd.choice([None, Decimal("1.50"), Decimal("-1.50")])))
+    rows += rows[:40]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, score int, title string, amount decimal(10,2)")
+    got = keep_first(df, ["k"], [("ts", True), ("score", True), ("title", False)])
+    w = Window.partitionBy("k").orderBy(
+        F.col("ts").desc_nulls_last(), F.col("score").desc_nulls_last(), F.col("title").asc_nulls_last(),
+        F.col("amount").asc_nulls_last())
+    want = df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    assert got.columns == df.columns
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
