@@ -10,8 +10,11 @@ Reasons, in order:
 - `duplicate_key`: the key still occurs on more than one of the remaining rows (all of them).
 
 Tables without a declared key (reviews, geolocation) keep repeats and can only be
-`too_long`. Repeats and key clashes are found with one window partitioned by the key, over
-the rows that passed the row-level checks only.
+`too_long`. Repeats and key clashes are judged over the rows that passed the row-level
+checks, with aggregations rather than a window over the key: identical rows collapse into
+one row with a copy count before the shuffle, so a row or key repeated a billion times
+never lands whole in one task, and the extra copies are written back out in bounded chunks
+spread over tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -69,24 +72,32 @@ def validate_rows(df: DataFrame, table: str) -> DataFrame:
 
     passed = checked.where(F.col(REASON).isNull())
     failed = checked.where(F.col(REASON).isNotNull())
-    every_column = [F.col(n).asc_nulls_first() for n in spec.column_names]
-    by_key = Window.partitionBy(*spec.key).orderBy(*every_column)
-    ranked = passed.select(
-        *spec.column_names,
-        F.row_number().over(by_key).alias("_rn"),
-        F.rank().over(by_key).alias("_rk"),
-        F.dense_rank().over(by_key).alias("_dr"),
-    )
-    distinct_rows = F.max("_dr").over(Window.partitionBy(*spec.key))
-    judged = ranked.select(
-        *spec.column_names,
-        F.when(F.col("_rn") != F.col("_rk"), F.lit("repeated_row"))
-        .when(distinct_rows > 1, F.lit("duplicate_key"))
-        .alias(REASON),
-    )
+    copies = passed.groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_copies"))
+    variants = copies.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_variants"))
+    distinct_rows = copies.join(variants, list(spec.key))
+    kept_copy = distinct_rows.select(
+        *spec.column_names, F.when(F.col("_variants") > 1, F.lit("duplicate_key")).alias(REASON))
+    extra = distinct_rows.where(F.col("_copies") > 1).withColumn("_extra", F.col("_copies") - 1)
+    extra_copies = _expand(extra, "_extra", spec.column_names, list(spec.key)).withColumn(
+        REASON, F.lit("repeated_row"))
+    judged = kept_copy.unionByName(extra_copies)
     return judged.unionByName(failed)
 
 
+COPY_CHUNK = 1 << 20
+
+
+def _expand(df: DataFrame, count: str, columns: list[str], spread_by: list[str]) -> DataFrame:
+    """`count` copies of each row of `df`, as rows. Each row is first cut into chunks of at
+    most COPY_CHUNK copies; the chunks are hashed over tasks, and each task generates its
+    chunks' copies, so a row copied very many times is written out by many tasks."""
+    last_chunk = F.floor((F.col(count) - 1) / COPY_CHUNK).cast("long")
+    chunks = df.select(*columns, count, F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk"))
+    sized = chunks.withColumn("_size", F.least(F.lit(COPY_CHUNK).cast("long"), F.col(count) - F.col("_chunk") * COPY_CHUNK))
+    spread = sized.repartition(*[F.col(c) for c in spread_by], F.col("_chunk"))
+    return spread.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_i")).drop("_i")
+
+
 def reject_reasons(m: Marketplace) -> DataFrame:
     """Rejected rows per stored table name and reason."""
     per_table = [

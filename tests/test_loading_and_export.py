@@ -35,6 +35,20 @@ def test_reject_reasons_in_order(spark):
     ])
 
 
+def test_many_copies_expand_over_chunks(spark, monkeypatch):
+    monkeypatch.setattr(loading, "COPY_CHUNK", 3)
+    # made-up item rows: 8 copies of one row, 7 copies of a row whose key also has another row
+    t = dt.datetime(2018, 1, 1)
+    a = ("a", 1, "p", "s", t, Decimal("1.00"), Decimal("0.00"))
+    b = ("b", 1, "p", "s", t, Decimal("1.00"), Decimal("0.00"))
+    b2 = ("b", 1, "p", "s", t, Decimal("2.00"), Decimal("0.00"))
+    rows = [a] * 8 + [b] * 7 + [b2]
+    got = reasons(loading.validate_rows(frame(spark, "order_items", rows), "order_items"))
+    want = [("", "a", 1)] + [("repeated_row", "a", 1)] * 7
+    want += [("duplicate_key", "b", 1)] * 2 + [("repeated_row", "b", 1)] * 6
+    assert got == sorted(want)
+
+
 def test_state_trailing_blank_is_not_too_long(spark):
     rows = [("c1", "u1", 1, "x", "SP "), ("c2", "u2", 2, "y", "SPX")]
     out = {r.customer_id: (r.customer_state, r.reject_reason)
