@@ -67,9 +67,11 @@ def review_stats_per_order(reviews: DataFrame) -> DataFrame:
 
 
 def categorised_products(m: Marketplace) -> DataFrame:
-    """product_id with its display category. The translation table has a fixed size, so it is broadcast."""
+    """product_id with its display category. The translation lookup is small, so the planner
+    broadcasts it from its file size; should it grow past the broadcast threshold, the join
+    falls back to a shuffle."""
     return m.products.join(
-        F.broadcast(m.product_category_translation), "product_category_name", "left"
+        m.product_category_translation, "product_category_name", "left"
     ).select("product_id", category().alias("category"))
 
 

@@ -85,12 +85,13 @@ def delivery_distance_by_seller(m: Marketplace) -> DataFrame:
     """Per seller, mean great-circle distance to its customers and mean delivery days over
     distinct (seller, order) pairs of arrived orders whose two prefixes have coordinates.
 
-    One row per postcode prefix is bounded by the five-digit prefix space (at most 100,000
-    rows), so the coordinate table is broadcast to both joins.
+    The coordinate table has one row per postcode prefix, so it is small; adaptive execution
+    broadcasts it to both joins once its measured size is under the broadcast threshold, and
+    shuffles otherwise.
     """
     coords = zip_prefix_coordinates(m).where(F.col("lat").isNotNull()).select("zip_code_prefix", "lat", "lng")
-    c_coords = F.broadcast(coords.toDF("customer_zip_code_prefix", "c_lat", "c_lng"))
-    s_coords = F.broadcast(coords.toDF("seller_zip_code_prefix", "s_lat", "s_lng"))
+    c_coords = coords.toDF("customer_zip_code_prefix", "c_lat", "c_lng")
+    s_coords = coords.toDF("seller_zip_code_prefix", "s_lat", "s_lng")
     pairs = m.order_items.select("order_id", "seller_id").distinct()
     orders = (
         arrived_orders(m)

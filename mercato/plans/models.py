@@ -120,11 +120,11 @@ def late_delivery_model(m: Marketplace) -> DataFrame:
               "lead_seller", "left")
     )
     train = base.where("is_train")
-    # One row per state (a two-letter code) is small and bounded, so those are broadcast;
-    # the per-seller shares grow with the sellers and are joined normally.
+    # The per-state shares have one row per distinct state and are small, so adaptive execution
+    # broadcasts them from their measured size; the per-seller shares grow with the sellers.
     base = (
-        base.join(F.broadcast(_share_by(train, "customer_state", "label", "state_late_share")), "customer_state", "left")
-        .join(F.broadcast(_share_by(train, "seller_state", "label", "seller_state_late_share")), "seller_state", "left")
+        base.join(_share_by(train, "customer_state", "label", "state_late_share"), "customer_state", "left")
+        .join(_share_by(train, "seller_state", "label", "seller_state_late_share"), "seller_state", "left")
         .join(_share_by(train, "lead_seller", "label", "seller_late_share"), "lead_seller", "left")
     )
     base = base.withColumn("same_state", (F.col("customer_state") == F.col("seller_state")).cast("double"))

@@ -93,8 +93,8 @@ def integrity_checks(m: Marketplace) -> DataFrame:
             "untranslated_products",
             m.products.where(F.col("product_category_name").isNotNull())
             .select("product_category_name")
-            .join(F.broadcast(m.product_category_translation.select("product_category_name")),
-                  "product_category_name", "left_anti"),
+            .join(m.product_category_translation.select("product_category_name"), "product_category_name",
+                  "left_anti"),
         ),
     ]
     return _union([

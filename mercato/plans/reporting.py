@@ -35,7 +35,7 @@ def sales_fact(m: Marketplace) -> DataFrame:
     scores = m.order_reviews.distinct().groupBy("order_id").agg(
         ratio(F.sum("review_score"), F.count("review_score")).alias("order_review_score")
     )
-    products = m.products.join(F.broadcast(m.product_category_translation), "product_category_name", "left").select(
+    products = m.products.join(m.product_category_translation, "product_category_name", "left").select(
         "product_id", category().alias("category")
     )
     fact = (
