@@ -163,6 +163,10 @@ def delay_review_penalty(spark: SparkSession, root: str) -> DataFrame:
     return reviews.delay_review_penalty(_m(spark, root))
 
 
+def category_delivery_penalty(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.category_delivery_penalty(_m(spark, root))
+
+
 def duplicate_review_ids(spark: SparkSession, root: str) -> DataFrame:
     return reviews.duplicate_review_ids(_m(spark, root))
 

@@ -162,6 +162,51 @@ def delay_review_penalty(m: Marketplace) -> DataFrame:
     )
 
 
+def category_delivery_penalty(m: Marketplace) -> DataFrame:
+    """Per category, how much lower reviews are when the delivery was late.
+
+    Over arrived orders with a known estimate, each (category, order) pair counts once with
+    every review row of the order, split into on-time (delivered by the estimate) and late.
+    `score_gap` is the on-time mean score minus the late mean score (both rounded), so the
+    categories where lateness costs most come first; a category with no late or no on-time
+    reviews has a NULL gap and sorts last.
+    """
+    timed = arrived_orders(m).where(F.col("late").isNotNull()).select("order_id", "late")
+    pairs = (
+        m.order_items.select("order_id", "product_id")
+        .join(timed, "order_id")
+        .join(categorised_products(m), "product_id")
+        .select("category", "order_id", "late")
+        .distinct()
+        .join(review_stats_per_order(m.order_reviews), "order_id")
+    )
+    late, on_time = F.col("late"), ~F.col("late")
+
+    def part(cond, c):
+        return F.sum(F.when(cond, F.col(c)))
+
+    per_category = pairs.groupBy("category").agg(
+        F.coalesce(part(on_time, "r_rows"), F.lit(0)).alias("on_rows"),
+        part(on_time, "r_sum").alias("on_sum"),
+        part(on_time, "r_scored").alias("on_scored"),
+        part(on_time, "r_negative").alias("on_negative"),
+        F.coalesce(part(late, "r_rows"), F.lit(0)).alias("late_rows"),
+        part(late, "r_sum").alias("late_sum"),
+        part(late, "r_scored").alias("late_scored"),
+        part(late, "r_negative").alias("late_negative"),
+    )
+    out = per_category.select(
+        "category",
+        F.col("on_rows").cast("long").alias("on_time_reviews"),
+        F.col("late_rows").cast("long").alias("late_reviews"),
+        ratio("on_sum", "on_scored").alias("on_time_avg_score"),
+        ratio("late_sum", "late_scored").alias("late_avg_score"),
+        percent("on_negative", "on_rows").alias("on_time_negative_pct"),
+        percent("late_negative", "late_rows").alias("late_negative_pct"),
+    ).withColumn("score_gap", (F.col("on_time_avg_score") - F.col("late_avg_score")).cast("decimal(38,2)"))
+    return out.orderBy(F.col("score_gap").desc_nulls_last(), "category")
+
+
 def duplicate_review_ids(m: Marketplace) -> DataFrame:
     """How many review ids repeat, the surplus rows they make, ids shared by several orders,
     and exact repeated rows."""

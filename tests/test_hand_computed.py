@@ -82,3 +82,10 @@ def test_order_grain_removes_review_fan_out(m):
 def test_categories_keep_untranslated_source_name(m):
     got = {r.category: r.revenue for r in revenue.top_categories(m).collect()}
     assert got == {"housewares": D("180.00"), "toys": D("120.00"), "cat_s3": D("60.00")}
+
+
+def test_category_delivery_penalty_counts_each_category_order_once(m):
+    # o1 (two housewares items, on time, one 5) and o2 (late, scores 1 and 2) remain; o3 has no
+    # review, o4 never arrived, o5 is canceled and o6 has no estimate.
+    got = [tuple(r) for r in reviews.category_delivery_penalty(m).collect()]
+    assert got == [("housewares", 1, 2, D("5.00"), D("1.50"), D("0.00"), D("100.00"), D("3.50"))]
