@@ -81,6 +81,10 @@ def delivery_overview(spark: SparkSession, root: str) -> DataFrame:
     return delivery.delivery_overview(_m(spark, root))
 
 
+def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.freight_share_by_state(_m(spark, root))
+
+
 def delivery_by_state(spark: SparkSession, root: str) -> DataFrame:
     return delivery.delivery_by_state(_m(spark, root))
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.expressions import SECONDS_PER_DAY, count_when, first_match, mean_days, percent
+from mercato.functions.expressions import SECONDS_PER_DAY, count_when, first_match, mean_days, money, percent, ratio
 from mercato.operators.ranking import share_of_total, top_k
-from mercato.plans.facts import arrived_orders, items_per_seller_order
+from mercato.plans.facts import arrived_orders, items_per_order, items_per_seller_order
 from mercato.sources.marketplace import Marketplace
 
 
@@ -63,6 +63,39 @@ def delivery_by_state(m: Marketplace, n: int = 10) -> DataFrame:
     return top_k(out, n, [F.col("avg_delivery_days").desc(), F.col("state").asc_nulls_first()])
 
 
+def freight_share_by_state(m: Marketplace) -> DataFrame:
+    """Per customer state, freight as a share of what customers paid for items plus freight,
+    next to mean delivery days and late share, to tell price complaints from speed complaints.
+
+    Over arrived orders with at least one item; items are summed per order before the join,
+    so each order row counts once. Every state is returned, highest freight share first.
+    """
+    orders = (
+        arrived_orders(m).select("order_id", "customer_id", "delivery_sec", "late")
+        .join(items_per_order(m.order_items), "order_id")
+        .join(m.customers.select("customer_id", F.col("customer_state").alias("state")), "customer_id")
+    )
+    per_state = orders.groupBy("state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("price_sum").alias("price"),
+        F.sum("freight_sum").alias("freight"),
+        F.sum("delivery_sec").alias("delivery_sum"),
+        F.count("delivery_sec").alias("delivery_n"),
+        count_when(F.col("late")).alias("late"),
+    )
+    out = per_state.select(
+        "state",
+        F.col("rows").cast("long").alias("total_orders"),
+        money("price").alias("items_value"),
+        money("freight").alias("freight_value"),
+        percent("freight", F.col("price") + F.col("freight")).alias("freight_share_pct"),
+        ratio("freight", "rows").alias("avg_freight_per_order"),
+        mean_days("delivery_sum", "delivery_n").alias("avg_delivery_days"),
+        percent("late", "rows").alias("late_pct"),
+    )
+    return out.orderBy(F.col("freight_share_pct").desc_nulls_last(), F.col("state").asc_nulls_first())
+
+
 def seller_order_delivery(m: Marketplace) -> DataFrame:
     """One row per (seller_id, order_id) of arrived orders with item rows and delivery measures."""
     return items_per_seller_order(m.order_items).join(arrived_orders(m), "order_id")

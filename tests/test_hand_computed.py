@@ -89,3 +89,9 @@ def test_category_delivery_penalty_counts_each_category_order_once(m):
     # review, o4 never arrived, o5 is canceled and o6 has no estimate.
     got = [tuple(r) for r in reviews.category_delivery_penalty(m).collect()]
     assert got == [("housewares", 1, 2, D("5.00"), D("1.50"), D("0.00"), D("100.00"), D("3.50"))]
+
+
+def test_freight_share_by_state_sums_items_per_order(m):
+    # o1, o2, o3 and o6 arrived with items: 330.00 of items, 6.00 of freight, 68 days and 1 second.
+    got = [tuple(r) for r in delivery.freight_share_by_state(m).collect()]
+    assert got == [("SP", 4, D("330.00"), D("6.00"), D("1.79"), D("1.50"), D("17.00"), D("50.00"))]
