@@ -1,10 +1,14 @@
-"""Payment checks: orders whose recorded payments differ from what their items cost."""
+"""Payments: orders whose recorded payments differ from what their items cost, and how
+customers pay month by month."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from mercato.functions.expressions import money, month_of, percent
+
 from mercato.sources.marketplace import Marketplace
 
 
@@ -30,3 +34,32 @@ def payment_reconciliation(m: Marketplace) -> DataFrame:
         F.coalesce(F.col("payment_rows"), F.lit(0)).cast("long").alias("payment_rows"),
         F.coalesce(F.col("has_order"), F.lit(False)).alias("has_order"),
     )
+
+
+def payment_mix_by_month(m: Marketplace) -> DataFrame:
+    """Orders, payment rows and value per purchase month, payment type and instalment count,
+    with each combination's share of the month's paid value.
+
+    Exact repeated payment rows count once, as in `payment_reconciliation`. Payments are
+    reduced to one row per (order, type, instalments) before the join with orders, and an
+    order counts once per month even if its row is repeated. The share is a window over one
+    month's combinations, a set bounded by the payment types and instalment counts.
+    """
+    per_order = m.order_payments.distinct().groupBy("order_id", "payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("payment_value").alias("value")
+    )
+    months = m.orders.select("order_id", month_of("order_purchase_timestamp").alias("month")).distinct()
+    cells = per_order.join(months, "order_id").groupBy("month", "payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("rows").alias("rows"), F.sum("value").alias("value")
+    )
+    month_total = F.sum("value").over(Window.partitionBy("month"))
+    return cells.select(
+        "month",
+        "payment_type",
+        "payment_installments",
+        F.col("orders").cast("long").alias("orders"),
+        F.col("rows").cast("long").alias("payment_rows"),
+        money("value").alias("payment_value"),
+        percent("value", month_total).alias("value_share_pct"),
+    ).orderBy(F.col("month").asc_nulls_first(), F.col("payment_type").asc_nulls_first(),
+              F.col("payment_installments").asc_nulls_first())
