@@ -204,6 +204,10 @@ def seller_health_by_month(spark: SparkSession, root: str) -> DataFrame:
     return sellers.seller_health_by_month(_m(spark, root))
 
 
+def seller_health_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.seller_health_transitions(_m(spark, root))
+
+
 def seller_metrics_order_grain(spark: SparkSession, root: str) -> DataFrame:
     return sellers.seller_metrics_order_grain(_m(spark, root))
 

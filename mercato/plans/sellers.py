@@ -174,6 +174,32 @@ def seller_health_by_month(m: Marketplace, min_orders: int = 10) -> DataFrame:
     return classify_sellers(per_cell.select("seller_id", "month", *_health_columns()))
 
 
+def seller_health_transitions(m: Marketplace, min_orders: int = 10) -> DataFrame:
+    """Each seller's change of health tier from one rated month to its next rated month.
+
+    A month is rated when the seller had at least `min_orders` arrived orders in it (see
+    `seller_health_by_month`); orders without a purchase month cannot be placed in time. `direction` is 'worse' (towards Red), 'better' or 'same', so
+    sellers sliding from Green to Yellow can be flagged before they turn Red. The window is
+    partitioned by seller over that seller's rated months, a set bounded by the calendar.
+    """
+    monthly = seller_health_by_month(m, min_orders).where(F.col("month").isNotNull()).select(
+        "seller_id", "month", "health_status"
+    )
+    w = Window.partitionBy("seller_id").orderBy("month")
+    rank = tier_order()
+    steps = monthly.select(
+        "seller_id",
+        F.lag("month").over(w).alias("prev_month"),
+        "month",
+        F.lag("health_status").over(w).alias("prev_health_status"),
+        "health_status",
+        (rank - F.lag(rank).over(w)).alias("_step"),
+    ).where(F.col("prev_month").isNotNull())
+    direction = F.when(F.col("_step") > 0, "worse").when(F.col("_step") < 0, "better").otherwise("same")
+    return steps.select("seller_id", "prev_month", "month", "prev_health_status", "health_status",
+                        direction.alias("direction"))
+
+
 def seller_metrics_order_grain(m: Marketplace, min_orders: int = 10) -> DataFrame:
     """Seller health without review fan-out: each item counts once, each order keeps one review."""
     kept = dedupe_reviews(m.order_reviews, "order_id").select("order_id", "review_score")

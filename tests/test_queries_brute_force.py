@@ -5,7 +5,7 @@ import math
 import pandas as pd
 import pytest
 
-from mercato.plans import customers, delivery, geography, reviews, scorecard
+from mercato.plans import customers, delivery, geography, reviews, scorecard, sellers
 from mercato.sources.marketplace import read_marketplace
 from tests.operators_support import components_by_union_find
 
@@ -88,3 +88,21 @@ def test_kpi_scorecard_agrees_with_its_sources(m):
     assert kpi["repeat_rate_pct"] == customers.repeat_customer_rate(m).first().repeat_rate_pct
     top = [r.mom_growth_pct for r in revenue.revenue_growth(m).collect() if r.mom_growth_pct is not None]
     assert kpi["peak_mom_growth_pct"] == max(top)
+
+
+def test_seller_health_transitions_follow_each_sellers_months(m):
+    monthly = sellers.seller_health_by_month(m, min_orders=1).select("seller_id", "month", "health_status").collect()
+    rank = {"Green": 1, "Yellow": 2, "Red": 3}
+    by_seller = {}
+    for r in monthly:
+        if r.month is not None:
+            by_seller.setdefault(r.seller_id, []).append((r.month, r.health_status))
+    want = []
+    for seller, months in by_seller.items():
+        months.sort()
+        for (m0, t0), (m1, t1) in zip(months, months[1:]):
+            d = rank[t1] - rank[t0]
+            want.append((seller, m0, m1, t0, t1, "worse" if d > 0 else "better" if d < 0 else "same"))
+    got = [tuple(r) for r in sellers.seller_health_transitions(m, min_orders=1).collect()]
+    assert sorted(got) == sorted(want)
+    assert want, "the odd-rows tables should give at least one seller two rated months"
