@@ -2,15 +2,13 @@
 
 A window without PARTITION BY runs in a single task, which is fine over a handful of
 aggregated rows (months, statuses, buckets) but not over one row per seller or person.
-`rank_and_position` therefore splits the ordering value at approximate quantile boundaries,
-ranks inside each range in parallel and adds the size of all earlier ranges. Equal values
-always fall in the same range, so ranks with ties stay exact.
+`rank_and_position` therefore sorts globally (range partitioning over sampled bounds), numbers
+the rows of each sorted partition in parallel and adds the size of all earlier partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +46,6 @@ def rank_and_position(
     value: str,
     tie_breakers: Sequence[str],
     descending: bool = True,
-    ranges: int = 64,
     rank_col: str = "_rank",
     position_col: str = "_position",
     total_col: str = "_total",
@@ -56,35 +53,32 @@ def rank_and_position(
     """Add the global RANK() of `value`, the 1-based position under (value, *tie_breakers),
     and the row count, without funnelling all rows through one task.
 
-    `value` must not be NULL. Boundaries come from `percentile_approx`: at most
-    `ranges - 1` values, fetched once and inlined as a literal array (as Spark's own range
-    partitioning does with its sampled bounds); the per-range counts have at most `ranges`
-    rows, so joining them back is a broadcast of a proven size. The input is read three times (boundaries, range sizes,
-    ranks), so it is first written once with `checkpoint()` to the shared checkpoint
-    folder: the upstream joins run once, and a lost executor re-reads the written rows.
+    `value` must not be NULL. The rows are sorted globally: Spark range-partitions on bounds
+    sampled over the whole key (value, *tie_breakers), so even a value shared by a third of
+    the rows is split across tasks by its tie-breakers. Each row's index inside its sorted
+    partition, plus the size of all earlier partitions, is its position; the partition sizes
+    have one row per partition, so joining them back is a broadcast of a proven size. RANK()
+    is the first position of each value, a partial aggregation per value joined back on the
+    value. The sorted rows are written once with `checkpoint()` to the shared checkpoint
+    folder, so their partition layout and indices are fixed before they are read again.
     """
-    df = df.checkpoint()
-    v = F.col(value)
-    fractions = [i / ranges for i in range(1, ranges)]
-    bounds = df.agg(F.percentile_approx(v, fractions, 1000)).first()[0] or []
-    # Range index grows as the value moves later in the ordering; equal values share a range.
-    passed = [(F.lit(b) > v) if descending else (F.lit(b) < v) for b in bounds]
-    range_idx = reduce(lambda a, b: a + b, [p.cast("int") for p in passed], F.lit(0))
-    ranged = df.withColumn("_range", range_idx)
-
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ordered_value = F.col(value).desc() if descending else F.col(value).asc()
+    # The id of a row is (partition index << 33) + its index in the partition, taken in sorted order.
+    ordered = df.orderBy(ordered_value, *[F.col(t).asc() for t in tie_breakers]).withColumn(
+        "_id", F.monotonically_increasing_id()
+    ).checkpoint()
+    ordered = ordered.withColumn("_part", F.shiftright("_id", 33)).withColumn(
+        "_index", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(
-        "_range",
+        "_part",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         F.sum("_size").over(Window.partitionBy()).alias(total_col),
     )
-    ordered_value = v.desc() if descending else v.asc()
-    inner = Window.partitionBy("_range").orderBy(ordered_value)
-    inner_pos = Window.partitionBy("_range").orderBy(ordered_value, *[F.col(t).asc() for t in tie_breakers])
-    return (
-        ranged.join(F.broadcast(sizes), "_range")
-        .withColumn(rank_col, (F.col("_offset") + F.rank().over(inner)).cast("long"))
-        .withColumn(position_col, (F.col("_offset") + F.row_number().over(inner_pos)).cast("long"))
-        .drop("_range", "_offset")
+    positioned = ordered.join(F.broadcast(sizes), "_part").withColumn(
+        position_col, (F.col("_offset") + F.col("_index") + 1).cast("long")
     )
+    first = positioned.groupBy(value).agg(F.min(position_col).alias(rank_col))
+    return positioned.join(first, value).drop("_id", "_part", "_index", "_offset")

@@ -17,10 +17,10 @@ from tests.operators_support import components_by_union_find
 
 def test_rank_and_position_match_single_task_windows(spark):
     rnd = random.Random(7)
-    # many ties, so equal values straddle the quantile range boundaries
+    # many ties, so equal values straddle the boundaries of the sorted partitions
     rows = [(f"k{i:04d}", Decimal(rnd.choice([5, 10, 10, 10, 20, 30, 30, 40]))) for i in range(500)]
-    df = spark.createDataFrame(rows, "key string, v decimal(10,2)")
-    got = rank_and_position(df, "v", ["key"], ranges=8).select(
+    df = spark.createDataFrame(rows, "key string, v decimal(10,2)").repartition(8)
+    got = rank_and_position(df, "v", ["key"]).select(
         "key", "_rank", "_position", tile_of_position("_position", "_total", 10).alias("tile")
     )
     w_rank = Window.orderBy(F.col("v").desc())
@@ -34,6 +34,22 @@ def test_rank_and_position_match_single_task_windows(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_rank_and_position_exact_when_one_value_holds_a_third_of_rows(spark):
+    rnd = random.Random(5)
+    rows = [(f"s{i:05d}", Decimal(100) if i % 3 == 0 else Decimal(rnd.randint(1, 400))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, v decimal(10,2)").repartition(8)
+    for descending in (True, False):
+        got = rank_and_position(df, "v", ["key"], descending=descending).select("key", "_rank", "_position", "_total")
+        order = F.col("v").desc() if descending else F.col("v").asc()
+        want = df.select(
+            "key",
+            F.rank().over(Window.orderBy(order)).cast("long").alias("_rank"),
+            F.row_number().over(Window.orderBy(order, F.col("key"))).cast("long").alias("_position"),
+            F.lit(3000).cast("long").alias("_total"),
+        )
+        assert sorted(got.collect()) == sorted(want.collect()), descending
+
+
 def test_tiles_with_fewer_rows_than_tiles(spark):
     for n in (1, 3, 7, 10, 11, 23):
         df = spark.range(n).select(F.col("id").cast("string").alias("key"), F.col("id").cast("decimal(10,2)").alias("v"))
