@@ -278,6 +278,10 @@ def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_mix_by_month(_m(spark, root))
 
 
+def instalments_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return payments.instalments_by_category(_m(spark, root))
+
+
 # Jobs that write: their output goes under <spark.checkpoint.dir>/mercato/<job>.
 def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
     return reviews.upsert_reviews(_m(spark, root).order_reviews, job_dir(spark, "dedupe_reviews", root) + "/reviews")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mercato.functions.expressions import money, month_of, percent
+from mercato.functions.expressions import money, month_of, percent, ratio
+from mercato.plans.facts import categorised_products
 
 from mercato.sources.marketplace import Marketplace
 
@@ -63,3 +64,38 @@ def payment_mix_by_month(m: Marketplace) -> DataFrame:
         percent("value", month_total).alias("value_share_pct"),
     ).orderBy(F.col("month").asc_nulls_first(), F.col("payment_type").asc_nulls_first(),
               F.col("payment_installments").asc_nulls_first())
+
+
+def instalments_by_category(m: Marketplace) -> DataFrame:
+    """Per product category, how much its orders are paid in instalments: orders, mean of each
+    order's largest instalment count, share of orders paid in more than one instalment, paid
+    value and mean paid value per order.
+
+    Each (category, order) pair counts once; an order with items in two categories counts in
+    both, with its whole payment. Exact repeated payment rows count once. Payments are reduced
+    to one row per order before the join, so the join is between order-keyed rows.
+    """
+    pairs = (
+        m.order_items.select("order_id", "product_id")
+        .join(categorised_products(m), "product_id")
+        .select("category", "order_id")
+        .distinct()
+    )
+    per_order = m.order_payments.distinct().groupBy("order_id").agg(
+        F.max("payment_installments").alias("instalments"), F.sum("payment_value").alias("paid")
+    )
+    per_category = pairs.join(per_order, "order_id").groupBy("category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("instalments").alias("inst_sum"),
+        F.count("instalments").alias("inst_n"),
+        F.sum(F.when(F.col("instalments") > 1, 1).otherwise(0)).alias("multi"),
+        F.sum("paid").alias("paid"),
+    )
+    return per_category.select(
+        "category",
+        F.col("orders").cast("long").alias("orders"),
+        ratio("inst_sum", "inst_n").alias("avg_instalments"),
+        percent("multi", "orders").alias("multi_instalment_pct"),
+        money("paid").alias("paid_value"),
+        ratio("paid", "orders").alias("avg_paid_per_order"),
+    ).orderBy(F.col("orders").desc(), "category")
