@@ -58,9 +58,11 @@ def rank_and_position(
     the rows is split across tasks by its tie-breakers. Each row's index inside its sorted
     partition, plus the size of all earlier partitions, is its position; the partition sizes
     have one row per partition, so joining them back is a broadcast of a proven size. RANK()
-    is the first position of each value, a partial aggregation per value joined back on the
-    value. The sorted rows are written once with `checkpoint()` to the shared checkpoint
-    folder, so their partition layout and indices are fixed before they are read again.
+    is the first position of each value: taken per (partition, value), then per value over at
+    most one row per partition, and joined back on (partition, value), so no shuffle key holds
+    more rows than one sorted partition. The sorted rows are written once with `checkpoint()`
+    to the shared checkpoint folder, so their partition layout and indices are fixed before
+    they are read again.
     """
     ordered_value = F.col(value).desc() if descending else F.col(value).asc()
     # The id of a row is (partition index << 33) + its index in the partition, taken in sorted order.
@@ -80,5 +82,10 @@ def rank_and_position(
     positioned = ordered.join(F.broadcast(sizes), "_part").withColumn(
         position_col, (F.col("_offset") + F.col("_index") + 1).cast("long")
     )
-    first = positioned.groupBy(value).agg(F.min(position_col).alias(rank_col))
-    return positioned.join(first, value).drop("_id", "_part", "_index", "_offset")
+    # First position of each value inside each sorted partition, then across partitions. A value
+    # spans at most all partitions, so the per-value step sees at most one row per partition,
+    # and the rows are joined back on (partition, value): no key holds more than one partition.
+    in_part = positioned.groupBy("_part", value).agg(F.min(position_col).alias("_first"))
+    first = in_part.groupBy(value).agg(F.min("_first").alias(rank_col))
+    ranks = in_part.join(first, value).select("_part", value, rank_col)
+    return positioned.join(ranks, ["_part", value]).drop("_id", "_part", "_index", "_offset")
