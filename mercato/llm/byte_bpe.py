@@ -134,7 +134,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     All other columns stay. What is broadcast is the vocabulary file's content.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary.ranks))
-    return replace_column(docs, text, ids, "array<int>", lambda texts: id_lists(list(shared.value.encoder.encode(texts.to_pylist()))))
+    return replace_column(docs, text, ids, "array<int>", lambda texts: id_lists(*shared.value.encoder.encode(texts)))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

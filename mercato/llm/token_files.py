@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from mercato.llm.token_chunks import ChunkEncoder
 
 BLOCK = 128
-#: Ids after which a frame is closed; a longer document gets a frame of its own.
+#: Ids in a frame, about; a document is never divided.
 FRAME = 1 << 17
 _HEAD = np.dtype([("low", "<u4"), ("width", "u1"), ("exceptions", "<u2"), ("start", "<u4")])
 
@@ -110,29 +110,22 @@ def write_token_files(docs: DataFrame, model: TokenizerModel, folder: str, end_i
     of ids, one file each, so no task sees more than its range.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    end = np.uint32(end_id).tobytes()
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = shared.value.chunk_encoder(), TaskContext.get().partitionId(), 0
-        held: list[tuple[int, bytes]] = []
-
-        def frame() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(x for _, x in held), "<u4")
-            row = {"part": part, "before": before, "n_ids": len(ids), "doc_ids": [i for i, _ in held],
-                   "lengths": [len(x) // 4 for _, x in held], "frame": pack(ids)}
-            return pa.RecordBatch.from_pylist([row], schema)
-
-        size = 0
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
-                held.append((doc_id, ids + end))
-                size += len(ids) // 4 + 1
-                if size >= FRAME:
-                    yield frame()
-                    before, size = before + size, 0
-                    held.clear()
-        if held:
-            yield frame()
+            ids, bounds = encoder.encode(batch["text"])
+            lengths = np.diff(bounds) + 1
+            ids = np.insert(ids, bounds[1:], end_id)
+            # A frame closes with the document that fills it.
+            place = np.cumsum(lengths)
+            frame = (place - lengths) // FRAME
+            for at in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(frame)) + 1):
+                first, last = int(place[at[0]] - lengths[at[0]]), int(place[at[-1]])
+                row = {"part": part, "before": before + first, "n_ids": last - first, "lengths": lengths[at],
+                       "doc_ids": batch["doc_id"].take(pa.array(at)).to_pylist(), "frame": pack(ids[first:last])}
+                yield pa.RecordBatch.from_pylist([row], schema)
+            before += len(ids)
 
     schema = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("lengths", pa.list_(pa.int64())), ("frame", pa.binary())])
