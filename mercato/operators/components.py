@@ -1,10 +1,11 @@
-"""Connected components of a bipartite graph, by iterated minimum-label propagation.
+"""Connected components of a graph given as a table of links.
 
-Nodes on the left (e.g. orders) are linked through shared right-hand values (e.g. review
-ids). Each round sends every left node's label to its right values and back, keeping the
-minimum; after k rounds a label has travelled 2k hops. The loop stops when no label
-changes. Lineage is cut every few rounds with `checkpoint()`, which writes to the shared
-folder named by `spark.checkpoint.dir`, so a lost executor never replays the whole loop.
+Each round re-links every node's larger neighbours to the smallest node it knows, then does
+the same with its smaller ones, until every node hangs directly on the smallest node of its
+component. Rounds grow with the logarithm of a component's size, not with the length of its
+chains. Each round is an aggregation and a join, never a whole neighbourhood in one task, and
+is written with `checkpoint()` to the shared folder named by `spark.checkpoint.dir`, so a
+lost executor never replays the whole loop.
 """
 
 from __future__ import annotations
@@ -13,34 +14,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def min_label_components(edges: DataFrame, left: str, right: str, checkpoint_every: int = 4,
-                         max_rounds: int = 10_000) -> DataFrame:
+def _relink(edges: DataFrame) -> DataFrame:
+    """One round over distinct edges (high, low) with high > low."""
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    smallest = both.groupBy("high").agg(F.min("low").alias("first"))
+    raised = both.where("low > high").join(smallest, "high").select(
+        F.col("low").alias("high"), F.least("first", "high").alias("low")).distinct()
+    lowest = raised.groupBy("high").agg(F.min("low").alias("first"))
+    return (
+        raised.join(lowest, "high").where("low != first").select(F.col("low").alias("high"), F.col("first").alias("low"))
+        .unionByName(lowest.select("high", F.col("first").alias("low"))).distinct()
+    )
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Map each linked node to the smallest node of its component, as (node, component).
+
+    `links` may repeat, point either way or link a node to itself; rows with a null are
+    passed over. Only a count and a checksum reach the driver in each round.
+    """
+    a, b = F.col(left), F.col(right)
+    edges = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
+    seen = None
+    while True:
+        mark = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
+        if mark == seen:
+            break
+        seen, edges = mark, _relink(edges).checkpoint()
+    alone = links.where(a == b).select(a.alias("node")).distinct().join(edges, F.col("node") == F.col("high"), "left_anti")
+    roots = edges.select(F.col("low").alias("node")).unionByName(alone).distinct()
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))
+
+
+def shared_value_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Map each left node of `edges(left, right)` to the smallest left node of its component.
 
-    Returns `(left, component)`. Each round costs two shuffles on the edge list; the only
-    value that reaches the driver per round is the count of changed labels.
+    Left nodes (e.g. orders) belong together when they share a right-hand value (e.g. a
+    review id), directly or through others. Returns `(left, component)`.
     """
-    edges = edges.select(left, right).distinct()
-    labels = edges.select(left).distinct().withColumn("component", F.col(left))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        via_right = (
-            edges.join(labels, left)
-            .groupBy(right)
-            .agg(F.min("component").alias("r_label"))
-        )
-        proposed = edges.join(via_right, right).groupBy(left).agg(F.min("r_label").alias("new_label"))
-        updated = (
-            labels.withColumnRenamed("component", "old")
-            .join(proposed, left)
-            .select(left, F.least("old", "new_label").alias("component"), "old")
-        )
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("component") != F.col("old")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select(left, "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
+    first = edges.groupBy(right).agg(F.min(left).alias("_first"))
+    links = edges.join(first, right).select(left, "_first")
+    return connected_components(links, left, "_first").withColumnRenamed("node", left)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import SECONDS_PER_DAY, first_match, percent, ratio
-from mercato.operators.components import min_label_components
+from mercato.operators.components import shared_value_components
 from mercato.operators.dedupe import keep_first, merge_keep_first
 from mercato.operators.ranking import share_of_total, top_k
 from mercato.plans.facts import arrived_orders, categorised_products, delivered_items, review_stats_per_order
@@ -236,7 +236,7 @@ def review_order_groups(m: Marketplace) -> DataFrame:
     """Orders linked through shared review ids, transitively, with the group's size.
 
     Only review ids that occur with two or more orders can link anything, so the graph is
-    reduced to those before the label propagation runs.
+    reduced to those before components are searched.
     """
     pairs = m.order_reviews.select("order_id", "review_id").where(
         F.col("order_id").isNotNull() & F.col("review_id").isNotNull()
@@ -244,7 +244,7 @@ def review_order_groups(m: Marketplace) -> DataFrame:
     linking = pairs.groupBy("review_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).select("review_id")
     linked_orders = pairs.join(linking, "review_id", "left_semi").select("order_id").distinct()
     edges = pairs.join(linked_orders, "order_id", "left_semi")
-    comp = min_label_components(edges, "order_id", "review_id").withColumnRenamed("component", "group_id")
+    comp = shared_value_components(edges, "order_id", "review_id").withColumnRenamed("component", "group_id")
     with_reviews = edges.join(comp, "order_id")
     sizes = with_reviews.groupBy("group_id").agg(
         F.count_distinct("order_id").alias("group_orders"),

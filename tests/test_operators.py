@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.expressions import percent, ratio
 from mercato.functions.text import fold_city
-from mercato.operators.components import min_label_components
+from mercato.operators.components import connected_components, shared_value_components
 from mercato.operators.dedupe import keep_first
 from mercato.operators.ranking import rank_and_position, tile_of_position
 from tests.operators_support import components_by_union_find
@@ -75,10 +75,18 @@ def test_components_match_union_find(spark):
     edges += [(f"o{100 + i}", "rstar") for i in range(6)]
     edges += [(f"o{200 + rnd.randrange(40)}", f"rx{rnd.randrange(25)}") for _ in range(60)]
     df = spark.createDataFrame(edges, "o string, r string")
-    got = {r.o: r.component for r in min_label_components(df, "o", "r", checkpoint_every=3).collect()}
+    got = {r.o: r.component for r in shared_value_components(df, "o", "r").collect()}
     assert got == components_by_union_find(edges)
 
 
+def test_components_of_a_long_chain(spark):
+    """A chain of 1,000 links, in mixed directions, and a node linked only to itself."""
+    links = [(i, i + 1) if i % 3 else (i + 1, i) for i in range(1000)] + [(5000, 5000), (None, 3)]
+    df = spark.createDataFrame(links, "a long, b long")
+    got = {r.node: r.component for r in connected_components(df, "a", "b").collect()}
+    assert got == {i: 0 for i in range(1001)} | {5000: 5000}
+
+
 def test_fold_city():
     # made-up spellings of one city name
     assert fold_city("  São   PAULO ") == "sao paulo"
