@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import byte_bpe, language_id, token_files
+from mercato.llm import byte_bpe, language_id, simhash, token_files, toxicity
 from mercato.llm.sampling import remainder
 from mercato.session import shared_dir
 
@@ -55,3 +55,21 @@ def document_token_files(spark: SparkSession, root: str, tokenizers: str | None
     token_files.write_token_files(_table(spark, root, "documents"), model, folder, end_id=2)
     read = token_files.read_token_files(spark, folder)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two of three documents (by hash of the id).
+
+    Returns doc_id, held_out (not learned from), score, predicted (1 from a score of 0.7) and the toxic passages.
+    """
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 3) == 1
+    model = toxicity.fit_toxicity(docs, _table(spark, root, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint (hex) of every document and the smallest doc_id among its near-duplicates."""
+    found = simhash.near_duplicates(_table(spark, root, "documents"), words=4, bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
