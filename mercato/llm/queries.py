@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import byte_bpe, language_id, simhash, token_files, toxicity
+from mercato.llm import byte_bpe, decontamination, language_id, line_dedup, simhash, token_files, toxicity
 from mercato.llm.sampling import remainder
 from mercato.session import shared_dir
 
@@ -73,3 +73,15 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint (hex) of every document and the smallest doc_id among its near-duplicates."""
     found = simhash.near_duplicates(_table(spark, root, "documents"), words=4, bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without lines that nearly repeat an earlier line, and how many went."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, similarity=0.8)
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item: doc_id, item_id and the share of the item found."""
+    docs = _table(spark, root, "documents")
+    return decontamination.find_contamination(docs, _table(spark, root, "benchmark"), words=5, containment=0.8)
