@@ -8,7 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import byte_bpe, decontamination, language_id, line_dedup, simhash, token_files, toxicity
+from mercato.llm import (
+    byte_bpe,
+    decontamination,
+    fingerprints,
+    html_text,
+    language_id,
+    line_dedup,
+    simhash,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
 from mercato.llm.sampling import remainder
 from mercato.session import shared_dir
 
@@ -17,6 +28,10 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/mercato/{name}/{uuid.uuid4().hex}"
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from four of five documents (by hash of the id).
 
@@ -51,7 +66,7 @@ def document_token_files(spark: SparkSession, root: str, tokenizers: str | None
     doc_id, start (ids of all documents before), n_tokens and the crc32 of the ids.
     """
     model = token_files.TokenizerModel(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    folder = folder or f"{shared_dir(spark)}/mercato/token_files/{uuid.uuid4().hex}"
+    folder = folder or _new_folder(spark, "token_files")
     token_files.write_token_files(_table(spark, root, "documents"), model, folder, end_id=2)
     read = token_files.read_token_files(spark, folder)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
@@ -85,3 +100,19 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item: doc_id, item_id and the share of the item found."""
     docs = _table(spark, root, "documents")
     return decontamination.find_contamination(docs, _table(spark, root, "benchmark"), words=5, containment=0.8)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, compared with those of an edited text and of the next document."""
+    return fingerprints.compare_with_next(_table(spark, root, "documents"), _new_folder(spark, "fingerprints"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    return html_text.extract_main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many lie in a passage of 20 or more seen earlier, and a digest of the rest."""
+    found = substring_dedup.remove_repeated_passages(_table(spark, root, "documents"), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
