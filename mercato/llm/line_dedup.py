@@ -43,10 +43,12 @@ def _word_sets(lines: DataFrame, similarity: float) -> DataFrame:
 
     def code(word: Column) -> Column:
         """Rare words first, by their place's grade; the other bits tell words apart."""
-        return F.shiftleft(F.get("common", bucket(word, _PLACES)), 53).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 11))
+        grade = F.get("common", word.bitwiseAND(F.lit(_PLACES - 1)).cast("int"))
+        return F.shiftleft(grade, 53).bitwiseOR(F.shiftrightunsigned(word, 11))
 
-    sets = lines.withColumn("common", common).select("doc_id", "line_no", _line_mark(F.col("line_no"), F.col("line")).alias("mark"),
-                        F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), code))).alias("words"))
+    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    sets = lines.withColumn("common", common).select(
+        "doc_id", "line_no", _line_mark(F.col("line_no"), F.col("line")).alias("mark"), F.sort_array(F.transform(hashes, code)).alias("words"))
     size = F.size("words")
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
     return sets.select(

@@ -13,6 +13,7 @@ segment are merged before they are sent.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,23 +26,48 @@ from mercato.llm.fm_index import FMIndex
 from mercato.llm.lookup import Maybe, fixed_table
 
 _ANCHOR = 8
+_SPACE = re.compile(rb"[ \t-\r]")
 #: Bits of the field that tells which anchors may occur twice. When it fills up, more segments travel than need to.
 _BITS = 1 << 26
 #: Words of a shard that are indexed together, unless one anchor has more.
 _SHARD = 1 << 19
-_REMEMBERED = 1_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > _REMEMBERED:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
-_hashes = _WordHashes()
+#: Bytes hashed at a time, up to the next white space.
+_BLOCK = 1 << 20
+#: Low bits of an anchor's hash that give way to its place in the text: more than the words a string can hold.
+_PLACE = np.uint64((1 << 30) - 1)
+_BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+class _Powers:
+    """Powers of an odd number and of its inverse modulo 2**64, as many as were needed so far."""
+
+    up = down = np.ones(1, np.uint64)
+
+    @classmethod
+    def grow(cls, size: int) -> None:
+        if size > len(cls.up):
+            cls.up = np.cumprod(np.append(np.uint64(1), np.full(size - 1, _ODD)))
+            cls.down = np.cumprod(np.append(np.uint64(1), np.full(size - 1, np.uint64(pow(int(_ODD), -1, 1 << 64)))))
+
+
+def word_codes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word, all words of a block worked out together from running sums over its bytes."""
+    data = (text or "").encode()
+    found = []
+    while data:
+        cut = len(data)
+        if cut > _BLOCK and (gap := _SPACE.search(data, _BLOCK)):
+            cut = gap.end()
+        block, data = np.frombuffer(data[:cut], np.uint8), data[cut:]
+        _Powers.grow(len(block))
+        inside = np.concatenate([[False], (block != 32) & ((block < 9) | (block > 13)), [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[block] * _Powers.up[: len(block)])])
+        codes = (sums[ends] - sums[starts]) * _Powers.down[starts]
+        found.append((codes ^ codes >> np.uint64(32)) * _ODD)
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -51,18 +77,21 @@ def words_of(text: str | None) -> list[bytes]:
 
 def _segments(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word codes, and per segment its anchor, first window and number of windows."""
-    words = words_of(text)
-    codes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    codes = word_codes(text)
     anchor = min(_ANCHOR, window)
-    if len(words) < window:
+    if len(codes) < window:
         none = np.zeros(0, np.int64)
         return codes, none, none, none
     grams = np.zeros(len(codes) - anchor + 1, np.uint64)
     for i in range(anchor):
         grams = (grams ^ codes[i : i + len(grams)]) * _ODD
         grams ^= grams >> np.uint64(29)
-    at = np.lib.stride_tricks.sliding_window_view(grams, window - anchor + 1).argmin(axis=1)
-    at += np.arange(len(at))
+    # The least hash of each window, by minima over 1, 2, 4 ... places; of equal ones the first.
+    least, known, size = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64), 1, window - anchor + 1
+    while known < size:
+        step = min(known, size - known)
+        least, known = np.minimum(least[:-step], least[step:]), known + step
+    at = (least & _PLACE).astype(np.int64)
     starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     return codes, grams[at[starts]].view(np.int64), starts, np.diff(np.append(starts, len(at)))
 
