@@ -8,7 +8,6 @@ All but the last return the columns of `documents`.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from mercato.llm import byte_bpe, decontamination, line_dedup, simhash, toxicity
 from mercato.llm.lookup import without
 from mercato.llm.sampling import remainder
-from mercato.session import shared_dir
+from mercato.llm.stored import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -68,7 +67,7 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents; each stage's rows are kept in a new folder under the shared checkpoint folder."""
     root = root.rstrip("/")
-    folder = f"{shared_dir(spark)}/mercato/corpus/{uuid.uuid4().hex}"
+    folder = new_folder(spark, "corpus")
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, root).write.parquet(f"{folder}/{name}")

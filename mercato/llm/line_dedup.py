@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.lookup import Maybe, bucket, fixed_table
+from mercato.llm.stored import stored
 
 #: Places in the table of how common words are.
 _PLACES = 1 << 17
@@ -71,12 +72,14 @@ def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> Data
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The later lines (at, mark) of the pairs whose word sets are in fact similar."""
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs, "line_pairs")
     named = lines.select(F.struct("doc_id", "line_no").alias("at"), "line")
-    ends = pairs.select(F.explode(F.array("later", "earlier")).alias("at"))
-    texts = Maybe(ends, "at").holds(named, "at").where("held").select("at", "line")
-    found = pairs.join(texts.select(F.col("at").alias("later"), F.col("line").alias("a")), "later").join(
-        texts.select(F.col("at").alias("earlier"), F.col("line").alias("b")), "earlier")
+
+    def texts(end: str, name: str) -> DataFrame:
+        """The lines at one end of the pairs, or a few more."""
+        return Maybe(pairs, end).holds(named, "at").where("held").select(F.col("at").alias(end), F.col("line").alias(name))
+
+    found = pairs.join(texts("earlier", "b"), "earlier").join(texts("later", "a"), "later")
     a, b = F.array_distinct(_words(F.col("a"))), F.array_distinct(_words(F.col("b")))
     shared = F.size(F.array_intersect(a, b))
     similar = shared >= (F.size(a) + F.size(b) - shared) * similarity - 1e-9
@@ -90,19 +93,23 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     without words, and rows without doc_id or text, have none.
     """
     lines = _lines(docs)
-    sets = _word_sets(lines, similarity).checkpoint()
+    sets = stored(_word_sets(lines, similarity), "line_sets")
     at = F.struct("doc_id", "line_no")
     first = sets.groupBy("set").agg(F.min(at).alias("first"))
     placed = sets.join(first, "set")
     exact = placed.where(at > F.col("first")).select(at.alias("at"), "mark")
     # Below four words, sets are similar only if equal.
     unequal = placed.where((at == F.col("first")) & (F.col("size") >= 1 / (1 - similarity) - 1 - 1e-9))
-    words = unequal.select(at.alias("at"), "size", "parity", F.posexplode("rare").alias("place", "word")).repartition("word").checkpoint()
+    unequal = stored(unequal.select(at.alias("at"), "size", "parity", "rare"), "line_sets")
+
+    def by_word(lines: DataFrame) -> DataFrame:
+        return lines.select("at", "size", "parity", F.posexplode("rare").alias("place", "word"))
 
+    words = by_word(unequal)
     leader = words.groupBy("word").agg(F.min(F.struct("at", "size", "parity", "place")).alias("x"), F.count("*").alias("n"))
     leaders = leader.where("n > 1").select("word", "x.*")
-    settled = _verified(_candidates(words, leaders, similarity), lines, similarity).checkpoint()
-    open_words = words.join(settled.select("at"), "at", "left_anti")
+    settled = stored(_verified(_candidates(words, leaders, similarity), lines, similarity), "repeated_lines")
+    open_words = by_word(unequal.join(settled.select("at"), "at", "left_anti"))
     others = _verified(_candidates(open_words, words, similarity), lines, similarity)
     return exact.unionByName(settled).unionByName(others).select("at.doc_id", "at.line_no", "mark")
 

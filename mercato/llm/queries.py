@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +20,13 @@ from mercato.llm import (
     toxicity,
 )
 from mercato.llm.sampling import remainder
-from mercato.session import shared_dir
+from mercato.llm.stored import new_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/mercato/{name}/{uuid.uuid4().hex}"
-
-
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from four of five documents (by hash of the id).
 
@@ -66,7 +61,7 @@ def document_token_files(spark: SparkSession, root: str, tokenizers: str | None
     doc_id, start (ids of all documents before), n_tokens and the crc32 of the ids.
     """
     model = token_files.TokenizerModel(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    folder = folder or _new_folder(spark, "token_files")
+    folder = folder or new_folder(spark, "token_files")
     token_files.write_token_files(_table(spark, root, "documents"), model, folder, end_id=2)
     read = token_files.read_token_files(spark, folder)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
@@ -104,7 +99,7 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document, compared with those of an edited text and of the next document."""
-    return fingerprints.compare_with_next(_table(spark, root, "documents"), _new_folder(spark, "fingerprints"))
+    return fingerprints.compare_with_next(_table(spark, root, "documents"), new_folder(spark, "fingerprints"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

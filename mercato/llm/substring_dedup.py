@@ -98,6 +98,24 @@ def _segments(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _earliest(segments: pd.DataFrame, window: int) -> Iterator[pd.DataFrame]:
     """Where each window of a shard's distinct segments first occurs, as (segment, docs, starts)."""
+    alone = ~segments["anchor"].duplicated(keep=False).to_numpy()
+    if alone.any():  # all copies of such a segment are alike, so its windows occur first where it does
+        yield _first_places(segments[alone], window)
+    if not alone.all():
+        yield _search(segments[~alone], window)
+
+
+def _first_places(segments: pd.DataFrame, window: int) -> pd.DataFrame:
+    n = [len(w) // 4 - window + 1 for w in segments["words"]]
+    return pd.DataFrame({
+        "segment": segments["segment"].to_numpy(),
+        "docs": [np.full(k, d, "<i8").tobytes() for k, d in zip(n, segments["doc_id"], strict=True)],
+        "starts": [np.arange(s, s + k, dtype="<i8").tobytes() for k, s in zip(n, segments["start"], strict=True)],
+    })
+
+
+def _search(segments: pd.DataFrame, window: int) -> pd.DataFrame:
+    """The same by backward search in an index of the segments."""
     codes = [np.frombuffer(w, "<u4") for w in segments["words"]]
     lengths = np.array([len(c) + 1 for c in codes])
     symbols = np.unique(np.concatenate(codes), return_inverse=True)[1] + 1
@@ -124,7 +142,7 @@ def _earliest(segments: pd.DataFrame, window: int) -> Iterator[pd.DataFrame]:
     source = windows.copy()
     source[which] = place[first[of]]
     cuts = np.searchsorted(segment[windows], np.arange(1, len(codes)))
-    yield pd.DataFrame({
+    return pd.DataFrame({
         "segment": segments["segment"].to_numpy(),
         "docs": [x.astype("<i8").tobytes() for x in np.split(doc[source], cuts)],
         "starts": [x.astype("<i8").tobytes() for x in np.split(start[source], cuts)],
