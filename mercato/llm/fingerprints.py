@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 CELLS = 256
 #: Distinct words a Python worker remembers before it starts afresh.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 

@@ -27,7 +27,7 @@ _STEM = 5
 #: What each ordinary token takes off a segment: toxic words this far apart no longer join.
 _STEP = 0.1
 #: Distinct words a Python worker remembers before it starts afresh.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 
 
 def _words(text: str | None) -> list[str]:
