@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from mercato.llm.arrow_columns import replace_column
-from mercato.llm.token_chunks import REMEMBERED, ChunkEncoder, id_lists
+from mercato.llm.token_chunks import ChunkEncoder, id_lists
 
 #: How texts are split before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -39,7 +39,6 @@ class MergeReplay:
         self._single = np.array([ranks[bytes([b])] for b in range(256)])
         pairs = (self._single[:, None] << self._shift | self._single).ravel()
         self._of_bytes = np.array([self._pairs.get(p, -1) for p in pairs.tolist()])
-        self._words: dict[str, bytes] = {}
 
     def _positions(self, data: np.ndarray, starts: np.ndarray) -> dict[int, list[int]]:
         """The inverted index at the outset: for each merge, where its pair of bytes stands."""
@@ -95,16 +94,14 @@ class MergeReplay:
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """The ids of each chunk as little-endian uint32 bytes, each distinct word worked out once."""
         split = [SPLIT.findall(c) for c in chunks]
-        if len(self._words) > REMEMBERED:
-            self._words.clear()
-        new = list(set().union(*split).difference(self._words))
-        data = [w.encode() for w in new]
+        words = list(set().union(*split))
+        data = [w.encode() for w in words]
         whole = [self.ranks.get(w) for w in data]
-        self._words.update((w, int(r).to_bytes(4, "little")) for w, r in zip(new, whole, strict=True) if r is not None)
+        ids = {w: r.to_bytes(4, "little") for w, r in zip(words, whole, strict=True) if r is not None}
         rest = [i for i, r in enumerate(whole) if r is None]
-        for i, ids in zip(rest, self.encode_words([data[i] for i in rest]), strict=True):
-            self._words[new[i]] = ids.tobytes()
-        return [b"".join(map(self._words.__getitem__, s)) for s in split]
+        for i, found in zip(rest, self.encode_words([data[i] for i in rest]), strict=True):
+            ids[words[i]] = found.tobytes()
+        return [b"".join(map(ids.__getitem__, s)) for s in split]
 
 
 class Vocabulary:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
 #: Distinct chunks a Python worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

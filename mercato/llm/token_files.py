@@ -13,6 +13,7 @@ written and read by Spark, so they can lie in any store and lost tasks are redon
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mercato.llm.arrow_columns import in_pieces
 from mercato.llm.token_chunks import ChunkEncoder
 
 BLOCK = 128
@@ -97,7 +99,18 @@ class TokenizerModel:
             tokenizer.encode_special_tokens = True
 
             def encode(chunks: list[str]) -> list[bytes]:
-                return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+                """Chunks that begin with a word's space are encoded many at a time, as one text."""
+                found: dict[str, bytes] = {}
+                spaced = [c for c in chunks if len(c) > 1 and c[0] == " " and not c[1].isspace()]
+                for at in range(0, len(spaced), 4096):
+                    group = spaced[at : at + 4096]
+                    whole = tokenizer.encode("".join(group), add_special_tokens=False)
+                    ends = np.searchsorted([start for start, _ in whole.offsets], np.cumsum([len(c) for c in group])).tolist()
+                    ids = array("I", whole.ids).tobytes()
+                    found.update((c, ids[4 * a : 4 * b]) for c, a, b in zip(group, [0, *ends], ends))
+                rest = [c for c in chunks if c not in found]
+                found.update((c, array("I", x.ids).tobytes()) for c, x in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True))
+                return list(map(found.__getitem__, chunks))
 
             self._encoder = ChunkEncoder(encode)
         return self._encoder
@@ -113,7 +126,7 @@ def write_token_files(docs: DataFrame, model: TokenizerModel, folder: str, end_i
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = shared.value.chunk_encoder(), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in in_pieces(whole, "text")):
             ids, bounds = encoder.encode(batch["text"])
             lengths = np.diff(bounds) + 1
             ids = np.insert(ids, bounds[1:], end_id)
