@@ -36,7 +36,7 @@ def _reversed(name: str, dtype: DataType) -> Column:
     """A value that sorts ascending exactly as `name` sorts descending."""
     c = F.col(name)
     if isinstance(dtype, TimestampNTZType):
-        return -F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
+        return F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00'") - c  # an interval, the same in every time zone
     if isinstance(dtype, TimestampType):
         return -F.unix_micros(c)
     if isinstance(dtype, DateType):

@@ -108,6 +108,8 @@ def loyal_ltv_multiple(m: Marketplace) -> DataFrame:
     )
     loyal = F.try_divide(F.col("loyal_sum").cast("decimal(24,2)"), F.col("loyal_n").cast("decimal(20,0)"))
     single = F.try_divide(F.col("single_sum").cast("decimal(24,2)"), F.col("single_n").cast("decimal(20,0)"))
+    # Both means keep ten places, so the quotient is rounded once.
+    loyal, single = loyal.cast("decimal(24,10)"), single.cast("decimal(24,10)")
     return agg.select(F.round(F.try_divide(loyal, single), 2).cast("decimal(38,2)").alias("value"))
 
 

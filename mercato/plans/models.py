@@ -149,9 +149,9 @@ def review_text_score_model(m: Marketplace, cutoff: str = CUTOFF) -> DataFrame:
     ).where(F.length(F.trim("text")) > 0)
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, family="multinomial")
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}]+", minTokenLength=2),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}]+", minTokenLength=1),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         lr,
     ]
     # Regularisation is chosen on a validation share of the training period.
@@ -170,27 +170,26 @@ def review_text_score_model(m: Marketplace, cutoff: str = CUTOFF) -> DataFrame:
     )
 
 
-def revenue_forecast(m: Marketplace, horizon: int = 3, min_orders_share: float = 0.25) -> DataFrame:
-    """Forecast delivered monthly revenue for the `horizon` months after the last full month.
+def revenue_forecast(m: Marketplace, horizon: int = 3) -> DataFrame:
+    """Forecast delivered monthly revenue for the `horizon` months after the last month in the data.
 
-    Fits a log-linear trend over the months with revenue, leaving out trailing months whose
-    order count is below `min_orders_share` of the median month (the data thins out at the
-    end), and extrapolates. Returns the fitted history and the forecast months.
+    Fits a log-linear trend over all months with revenue, each weighted by its orders, so that
+    the thin months at both ends count for little, and extrapolates. Returns the fitted
+    history and the forecast months.
     """
     per_order = items_per_order(m.order_items).join(
         delivered_orders(m).select("order_id", month_of("order_purchase_timestamp").alias("month")), "order_id")
     months = per_order.groupBy("month").agg(F.sum("price_sum").alias("revenue"), F.count(F.lit(1)).alias("orders"))
-    median = months.agg(F.percentile_approx("orders", 0.5)).scalar()
-    full = months.where(F.col("orders") >= median * F.lit(min_orders_share))
-    first, last = full.agg(F.min("month")).scalar(), full.agg(F.max("month")).scalar()
+    full = months.where("revenue > 0")
+    first, last = full.agg(F.min("month")).scalar(), months.agg(F.max("month")).scalar()
     data = full.select(
-        "month", "revenue", last.alias("last"),
+        "month", "revenue", "orders", last.alias("last"),
         (month_index("month") - month_index(first)).cast("double").alias("t"),
         F.log(F.col("revenue").cast("double")).alias("y"),
     )
     assembler = VectorAssembler(inputCols=["t"], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="y").fit(assembler.transform(data))
-    steps = data.agg(F.max("t").alias("t_last"), F.max("last").alias("last"))
+    model = LinearRegression(featuresCol="features", labelCol="y", weightCol="orders").fit(assembler.transform(data))
+    steps = data.agg((month_index(F.max("last")) - month_index(F.min("month"))).cast("double").alias("t_last"), F.max("last").alias("last"))
     future = steps.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"), "t_last", "last").select(
         F.add_months("last", F.col("k")).alias("month"), (F.col("t_last") + F.col("k")).alias("t"))
     fitted = model.transform(assembler.transform(data.select("month", "t", "revenue")))

@@ -9,7 +9,9 @@ a file, so large inputs should be converted to Parquet once and read from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,18 +49,23 @@ def load_table(spark: SparkSession, table: str, path: str, fmt: str = "csv") ->
     return renamed.select(*[F.col(n).try_cast(t).alias(n) for n, t in spec.columns])
 
 
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """`df` with every string column changed."""
+    return df.select(*[change(df[f.name]).alias(f.name) if isinstance(f.dataType, StringType) else df[f.name] for f in df.schema.fields])
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> str:
     """Write a result for a reporting tool as a new version under `path`; return its folder.
 
     The newest complete version replaces earlier exports for readers; nothing is deleted.
     Delimited text has a header; NULL is written as `\\N` and the empty string as `""`, so
-    both survive a round trip. Columnar output is Parquet.
+    both survive a round trip. Text that looks like the mark of NULL gets one more backslash. Columnar output is Parquet.
     """
     folder = new_version(path)
     if fmt == "parquet":
         df.write.parquet(folder)
     elif fmt == "csv":
-        df.write.options(header="true", escape='"', quote='"', nullValue=CSV_NULL, emptyValue='""',
+        _each_text(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c)).write.options(header="true", escape='"', quote='"', nullValue=CSV_NULL, emptyValue='""',
                          ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", **CSV_TIMES).csv(folder)
     else:
         raise ValueError("fmt must be 'csv' or 'parquet'")
@@ -72,12 +79,8 @@ def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "
         raise FileNotFoundError(f"no complete export under {path}")
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(folder)
-    return (
-        spark.read.options(**CSV_READ)
-        .options(nullValue=CSV_NULL, emptyValue="", **CSV_TIMES)
-        .schema(schema)
-        .csv(folder)
-    )
+    rows = spark.read.options(**CSV_READ).options(nullValue=CSV_NULL, emptyValue="", **CSV_TIMES).schema(schema).csv(folder)
+    return _each_text(rows, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "csv") -> DataFrame:

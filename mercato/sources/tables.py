@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def latest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
     """The newest version folder under `path` that contains `marker`, or None."""
     fs, p = _fs(spark, path)

@@ -5,6 +5,9 @@ from decimal import Decimal as D
 
 import pytest
 
+import pyarrow.parquet as pq
+
+from mercato import jobs
 from mercato.plans import customers, delivery, revenue, reviews, sellers
 from tests.fixtures import hand_marketplace
 
@@ -95,3 +98,11 @@ def test_freight_share_by_state_sums_items_per_order(m):
     # o1, o2, o3 and o6 arrived with items: 330.00 of items, 6.00 of freight, 68 days and 1 second.
     got = [tuple(r) for r in delivery.freight_share_by_state(m).collect()]
     assert got == [("SP", 4, D("330.00"), D("6.00"), D("1.79"), D("1.50"), D("17.00"), D("50.00"))]
+
+
+def test_row_counts_match_the_files(spark, sf001):
+    stems = {"orders": "shop_orders", "category_translation": "product_category_translation"}
+    got = {r["table_name"]: r["rows"] for r in jobs.table_row_counts(spark, sf001).collect()}
+    assert len(got) == 8
+    for name, rows in got.items():
+        assert rows == pq.read_metadata(f"{sf001}/{stems.get(name, name)}.parquet").num_rows

@@ -4,6 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+
+from mercato.sources.io import export_report
 from pyspark.sql import functions as F
 
 from mercato.sources import io, loading
@@ -107,3 +109,9 @@ def test_export_round_trip_keeps_text_nulls_and_types(spark, tmp_path, fmt):
     back = io.export_report(df, path, fmt)
     assert back.schema == df.schema
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_text_that_looks_like_the_mark_of_null(spark, tmp_path):
+    df = spark.createDataFrame([(1, "\\N"), (2, None), (3, ""), (4, "\\\\N"), (5, "N")], "i int, t string")
+    got = {r.i: r.t for r in export_report(df, str(tmp_path / "out"), "csv").collect()}
+    assert got == {1: "\\N", 2: None, 3: "", 4: "\\\\N", 5: "N"}

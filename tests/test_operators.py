@@ -114,3 +114,15 @@ def test_keep_first_matches_window_over_odd_rows(spark):
     want = df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
     assert got.columns == df.columns
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_kept_row_is_the_same_in_every_time_zone(spark):
+    """On this night a clock change in Brazil skipped the hour after midnight."""
+    df = spark.sql("SELECT 1 AS k, TIMESTAMP_NTZ'2017-10-15 00:40:00' AS t UNION ALL SELECT 1, TIMESTAMP_NTZ'2017-10-15 01:10:00'")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert keep_first(df, ["k"], [("t", True)]).first().t.hour == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -8,6 +8,7 @@ import pytest
 from mercato.plans import delivery, revenue, reviews
 from mercato.sources.marketplace import read_marketplace
 from mercato.streaming import order_streams, review_streams
+from mercato.streaming.sources import table_stream
 from tests.compare import rows_of
 
 
@@ -82,3 +83,15 @@ def test_review_streams(spark, odd, source, tmp_path):
     same(merged, reviews.dedupe_reviews(valid))
     q = review_streams.review_quarantine(spark, str(tmp_path / "ingest"))
     assert q.count() == m.order_reviews.count() - valid.count()
+
+
+def test_a_table_kept_as_a_folder_of_part_files(spark, sf0001, source, tmp_path):
+    """Every streaming job reads part files as it reads single files."""
+    for stem in ("shop_orders", "order_items", "order_reviews"):
+        (tmp_path / "arrivals" / f"{stem}.parquet").mkdir()
+        arrive(split(sf0001, os.path.join(source, f"{stem}.parquet"), stem, 3) if stem == "shop_orders" else [
+            (os.path.join(source, f"{stem}.parquet", "part-0.parquet"), pq.read_table(os.path.join(sf0001, f"{stem}.parquet")))])
+    for table, stem in (("orders", "shop_orders"), ("order_items", "order_items"), ("order_reviews", "order_reviews")):
+        query = table_stream(spark, source, table).writeStream.format("memory").queryName(f"all_{stem}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(f"all_{stem}").count() == pq.read_metadata(os.path.join(sf0001, f"{stem}.parquet")).num_rows
