@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
 #: Distinct chunks a Python worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -32,14 +32,16 @@ class ChunkEncoder:
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self._encode_new, self._known = encode_new, {}
 
-    def _ids(self, chunks: list[str]) -> list[bytes]:
-        """The ids of distinct chunks."""
-        new = [c for c in chunks if c not in self._known]
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-            new = chunks
-        self._known.update(zip(new, self._encode_new(new), strict=True))
-        return list(map(self._known.__getitem__, chunks))
+    def _ids(self, chunks: list[str], often: list[bool]) -> list[bytes]:
+        """The ids of distinct chunks; those met `often` are remembered."""
+        known = self._known
+        new = [c for c in chunks if c not in known]
+        fresh = dict(zip(new, self._encode_new(new), strict=True))
+        found = [fresh[c] if c in fresh else known[c] for c in chunks]
+        if len(known) > REMEMBERED:
+            known.clear()
+        known.update((c, fresh[c]) for c, kept in zip(chunks, often, strict=True) if kept and c in fresh)
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text's begin (and the last's end).
@@ -60,7 +62,7 @@ class ChunkEncoder:
         first = [_BEFORE_WORD.split(texts[i].as_py()) if slow[i] else [distinct[index[at]]] for i, at in enumerate(bounds[:-1])]
 
         other = list(set().union(*first))
-        ids = self._ids(other)
+        ids = self._ids(other, [False] * len(other))
         placed = dict(zip(other, ids, strict=True))
         heads = [b"".join(map(placed.__getitem__, x)) for x in first]
         used = np.zeros(len(distinct), bool)
@@ -69,7 +71,8 @@ class ChunkEncoder:
         used[index[rest]] = True
         bodies = [b""] * len(distinct)
         at = np.flatnonzero(used)
-        for i, x in zip(at, self._ids([" " + distinct[i] for i in at]), strict=True):
+        often = (np.bincount(index, minlength=len(distinct))[at] > 1).tolist()
+        for i, x in zip(at, self._ids([" " + distinct[i] for i in at], often), strict=True):
             bodies[i] = x
 
         values = np.frombuffer(b"".join([*bodies, *heads]), "<u4")
