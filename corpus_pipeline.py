@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercato.llm import byte_bpe, decontamination, line_dedup, simhash, toxicity
 from mercato.llm.lookup import without
 from mercato.llm.sampling import remainder
-from mercato.llm.stored import new_folder
+from mercato.llm.stored import new_folder, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,10 +44,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each text. The vocabulary file lies in the folder that TOKENIZER_DIR names."""
+    """Token ids of each text, with whether they decode to the text again.
+
+    The vocabulary file lies in the folder that TOKENIZER_DIR names. The ids are written before
+    they are decoded, so no Python worker holds what the encoder and the decoder remember at once.
+    """
     vocabulary = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ids = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return ids.withColumn("n_tokens", F.size("ids"))
+    texts = docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text")
+    ids = stored(byte_bpe.encode(texts, vocabulary), "token_ids")
+    decoded = byte_bpe.decode(ids.withColumn("again", F.col("ids")), vocabulary, ids="again")
+    return decoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", (F.sha2("decoded", 256) == F.col("digest")).alias("lossless"))
 
 
 STAGES = [

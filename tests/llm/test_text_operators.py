@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mercato.llm import (
     byte_bpe,
     decontamination,
@@ -188,6 +190,12 @@ def test_byte_bpe_ids_and_round_trip(docs, none):
     assert byte_bpe.encode(none, vocabulary).count() == 0
 
 
+@needs_tokenizers
+def test_pipeline_decodes_what_it_encodes(spark, docs):
+    got = corpus_pipeline.encode(spark, docs.withColumn("source", F.lit("x")), "").collect()
+    assert len(got) == docs.count() and all(r.lossless and r.n_tokens == len(r.ids) for r in got)
+
+
 @needs_tokenizers
 def test_token_files_round_trip(spark, docs, none):
     from tokenizers import Tokenizer
