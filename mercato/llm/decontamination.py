@@ -16,7 +16,8 @@ from mercato.llm.lookup import Maybe, without
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.trim(F.lower(text)), r"\s+")
+    # White space at either end leaves an empty word there.
+    return F.array_remove(F.split(F.lower(text), r"\s+"), "")
 
 
 def _shingles(words: Column, size: int, join) -> Column:

@@ -22,7 +22,8 @@ _PLACES = 1 << 17
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(line), r"\s+")
+    # White space at either end, such as a carriage return, leaves an empty word there.
+    return F.array_remove(F.split(line, r"\s+"), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -111,6 +111,19 @@ def test_benchmark_items_in_documents(spark, docs, none):
     assert decontamination.remove_contaminated(docs, bench.where("false")).count() == docs.count()
 
 
+def test_white_space_at_the_ends_is_no_word(spark):
+    """A benchmark item that ends in a newline, and lines that end in a carriage return."""
+    item, text = words(700, 6), words(701, 40)
+    texts = spark.createDataFrame([(1, " ".join(text[:20] + item + text[20:]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item) + "\n"), (2, "\t" + " ".join(item))], "item_id long, text string")
+    assert {(r.item_id, r.containment) for r in decontamination.find_contamination(texts, bench).collect()} == {(1, 1.0), (2, 1.0)}
+
+    # Seven of nine words are shared, less than 0.8.
+    lines = "a b c d e f g h\r\na b c d e f g i\r\na b c d e f g h\r\n"
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame([(1, lines)], "doc_id long, text string")).collect()
+    assert [(r.text, r.n_removed) for r in got] == [("a b c d e f g h\r\na b c d e f g i\r\n", 1)]
+
+
 def test_fingerprints_add_up():
     a, b = "one two three\nfour five six", "seven eight"
     both = fingerprints.add(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
