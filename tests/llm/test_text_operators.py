@@ -190,6 +190,17 @@ def test_main_text_of_pages(spark):
     assert got == {i: " ".join(words(i, 30)) for i in range(5)} | {10: "A & B\n\nc d\n\nf", 11: "", 12: "", 13: "plain text"}
 
 
+def test_main_text_does_not_depend_on_how_pages_are_divided(spark):
+    """A made-up site whose pages fall into many groups; the two pages of another are copies, so nothing there is repeated."""
+    menu = "home news sport weather money travel"
+    pages = [(i, f"http://a.example/{i}", f"<div>{menu}</div><div>{' '.join(words(i, 30))}</div>") for i in range(12)]
+    pages += [(i, f"http://b.example/{i}", f"<div>{menu}</div><div>{' '.join(words(50, 30))}</div>") for i in (20, 21)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    want = {i: " ".join(words(i, 30)) for i in range(12)} | dict.fromkeys((20, 21), f"{menu}\n\n{' '.join(words(50, 30))}")
+    for group in (1, 3, 2000):
+        assert {r.page_id: r.text for r in html_text.extract_main_text(table, group).collect()} == want
+
+
 @needs_tokenizers
 def test_byte_bpe_ids_and_round_trip(docs, none):
     import tiktoken
