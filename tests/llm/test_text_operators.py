@@ -16,6 +16,7 @@ from mercato.llm import (
     html_text,
     language_id,
     line_dedup,
+    sampling,
     simhash,
     substring_dedup,
     token_files,
@@ -124,6 +125,14 @@ def test_white_space_at_the_ends_is_no_word(spark):
     assert [(r.text, r.n_removed) for r in got] == [("a b c d e f g h\r\na b c d e f g i\r\n", 1)]
 
 
+def test_samples_rank_few_rows(spark):
+    rows = spark.range(40000).selectExpr("id", "IF(id % 4 = 0, NULL, id % 2) AS label")
+    order = {label: [r.id for r in rows.where(F.col("label").eqNullSafe(F.lit(label))).orderBy(F.xxhash64("id")).limit(1500).collect()] for label in (None, 0, 1)}
+    got = sampling.sample_per_group(rows, "label", "id", 1500).collect()
+    assert Counter((r.label, r.id) for r in got) == Counter((label, i) for label, ids in order.items() for i in ids)
+    assert sampling.lowest_ranges(rows, "label", "id", 1500).count() < 3 * 1500 + 100
+
+
 def test_fingerprints_add_up():
     a, b = "one two three\nfour five six", "seven eight"
     both = fingerprints.add(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
