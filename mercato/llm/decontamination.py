@@ -26,10 +26,10 @@ def _shingles(words: Column, size: int, join) -> Column:
     return F.transform(starts, lambda i: join(*(F.get(words, i + k) for k in range(size))))
 
 
-def _with_shingles(rows: DataFrame, key: str, size: int, join) -> DataFrame:
-    """(key, shingle) for every run of words; none for texts without words, or without key."""
+def _with_shingles(rows: DataFrame, key: str, size: int, join, shorter: list[int] = ()) -> DataFrame:
+    """(key, shingle) for every run of `size` words, and of each `shorter` size; none for texts without words, or without key."""
     usable = rows.where(F.col(key).isNotNull() & F.col("text").rlike(r"\S")).select(key, _words(F.col("text")).alias("words"))
-    return usable.select(key, F.explode(_shingles(F.col("words"), size, join)).alias("shingle"))
+    return usable.select(key, F.explode(F.concat(*(_shingles(F.col("words"), n, join) for n in (size, *shorter)))).alias("shingle"))
 
 
 def _as_text(*words: Column) -> Column:
@@ -41,10 +41,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, words: int = 5, co
 
     Returns (doc_id, item_id, containment): the share of the item's distinct shingles of
     `words` words that the document has, where it is `containment` or more. Letter case and
-    white space don't matter. An item with fewer words is one shingle, found only in a
-    document with the same few words. Rows without id or words match nothing; rows that share
-    an id count as one text.
+    white space don't matter. An item with fewer words is one shingle, found wherever a
+    document has just these words in a row. Rows without id or words match nothing; rows that
+    share an id count as one text.
     """
+    n_words = F.size(_words(F.col("text")))
+    shorter = [r.n for r in benchmark.select(n_words.alias("n")).where(F.col("n").between(1, words - 1)).distinct().collect()]
     items = _with_shingles(benchmark, "item_id", words, _as_text).distinct()
     sizes = items.groupBy("item_id").agg(F.count("*").alias("size"))
     # The class holds sizes up to a power of two, and the sketch suits the largest of them.
@@ -53,11 +55,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, words: int = 5, co
     hashed = _with_shingles(benchmark, "item_id", words, F.xxhash64).groupBy("item_id").agg(F.array_sort(F.collect_set("shingle")).alias("all"))
     sketches = hashed.join(sizes, "item_id").select("item_id", F.explode(F.slice("all", F.lit(1), sketch_size)).alias("shingle")).checkpoint()
 
-    seen = Maybe(sketches, "shingle").holds(_with_shingles(docs, "doc_id", words, F.xxhash64), "shingle").where("held")
+    seen = Maybe(sketches, "shingle").holds(_with_shingles(docs, "doc_id", words, F.xxhash64, shorter), "shingle").where("held")
     found = seen.join(sketches, "shingle").select("doc_id", "item_id").distinct().checkpoint()
 
     suspects = Maybe(found, "doc_id").holds(docs.select("doc_id", "text"), "doc_id").where("held")
-    shared = _with_shingles(suspects, "doc_id", words, _as_text).join(items, "shingle").distinct()
+    shared = _with_shingles(suspects, "doc_id", words, _as_text, shorter).join(items, "shingle").distinct()
     counted = shared.groupBy("doc_id", "item_id").agg(F.count("*").alias("shared")).join(found, ["doc_id", "item_id"])
     share = F.col("shared") / F.col("size")
     return counted.join(sizes, "item_id").where(share >= containment - 1e-9).select("doc_id", "item_id", share.alias("containment"))

@@ -125,6 +125,14 @@ def test_white_space_at_the_ends_is_no_word(spark):
     assert [(r.text, r.n_removed) for r in got] == [("a b c d e f g h\r\na b c d e f g i\r\n", 1)]
 
 
+def test_short_benchmark_items_inside_longer_texts(spark):
+    text, bench = words(702, 40), "item_id long, text string"
+    texts = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[8:10])), (3, " ".join(text[::-1]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(text[7:10])), (2, " ".join(text[8:10])), (3, " ".join(text[36:]))], bench)
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_contamination(texts, items).collect()}
+    assert got == {(1, 1), (1, 2), (1, 3), (2, 2)}
+
+
 def test_samples_rank_few_rows(spark):
     rows = spark.range(40000).selectExpr("id", "IF(id % 4 = 0, NULL, id % 2) AS label")
     order = {label: [r.id for r in rows.where(F.col("label").eqNullSafe(F.lit(label))).orderBy(F.xxhash64("id")).limit(1500).collect()] for label in (None, 0, 1)}
