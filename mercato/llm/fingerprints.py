@@ -5,7 +5,7 @@ paragraphs' vectors, each number modulo a power of two. The order of paragraphs
 and a paragraph is added or taken away without reading the others.
 
 A vector has two parts. Eight 64-bit numbers from a cryptographic hash tell whether two texts
-have the same paragraphs. `CELLS` 16-bit numbers count the paragraph's three-word shingles,
+have the same paragraphs. `CELLS` 32-bit numbers count the paragraph's three-word shingles,
 each up or down in one cell, so that the angle between two sums tells how much the texts share.
 """
 
@@ -41,21 +41,21 @@ _hashes = _WordHashes()
 def fingerprint(text: str | None) -> bytes:
     """The sum of the vectors of a text's paragraphs (lines); null counts as empty, which is all zero."""
     if not text:
-        return bytes(2 * CELLS + 64)
+        return bytes(4 * CELLS + 64)
     # Two marks after each paragraph keep shingles from reaching into the next one.
     words = [*text.replace("\n", " \n \n ").split(" "), "\n", "\n"]
     codes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
     shingles = (codes[:-2] * _ODD[0] ^ codes[1:-1]) * _ODD[1] ^ codes[2:]
     shingles = shingles[codes[:-2] != 0] * _ODD[2]
     cells = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=2 * CELLS)
-    counts = (cells[:CELLS] - cells[CELLS:]).astype("<u2")
+    counts = (cells[:CELLS] - cells[CELLS:]).astype("<u4")
     whole = b"".join(blake2b(p.encode()).digest() for p in text.split("\n"))
     return counts.tobytes() + np.frombuffer(whole, "<u8").reshape(-1, 8).sum(axis=0, dtype="<u8").tobytes()
 
 
 def _combine(a: bytes, b: bytes, how: Callable) -> bytes:
-    cells = how(np.frombuffer(a, "<u2", CELLS), np.frombuffer(b, "<u2", CELLS))
-    return cells.tobytes() + how(np.frombuffer(a, "<u8", 8, 2 * CELLS), np.frombuffer(b, "<u8", 8, 2 * CELLS)).tobytes()
+    cells = how(np.frombuffer(a, "<u4", CELLS), np.frombuffer(b, "<u4", CELLS))
+    return cells.tobytes() + how(np.frombuffer(a, "<u8", 8, 4 * CELLS), np.frombuffer(b, "<u8", 8, 4 * CELLS)).tobytes()
 
 
 def add(a: bytes, b: bytes) -> bytes:
@@ -72,7 +72,7 @@ def likeness(a: bytes, b: bytes) -> float:
     """About the share of shingles that two texts have in common: 1 for equal fingerprints, near 0 for unrelated texts."""
     if a == b:
         return 1.0
-    x, y = np.frombuffer(a, "<i2", CELLS).astype(float), np.frombuffer(b, "<i2", CELLS).astype(float)
+    x, y = np.frombuffer(a, "<i4", CELLS).astype(float), np.frombuffer(b, "<i4", CELLS).astype(float)
     return float(np.clip(x @ y / max(x @ x, y @ y, 1.0), 0.0, 1.0))
 
 

@@ -141,6 +141,13 @@ def test_samples_rank_few_rows(spark):
     assert sampling.lowest_ranges(rows, "label", "id", 1500).count() < 3 * 1500 + 100
 
 
+def test_fingerprints_count_many_repeats():
+    """A line repeated until its shingles no longer fit 16 bits, then with a third of it replaced."""
+    line = "one two three\n"
+    a, b = fingerprints.fingerprint(line * 45000), fingerprints.fingerprint(line * 30000 + "four five six\n" * 15000)
+    assert fingerprints.likeness(a, b) == pytest.approx(2 / 3, abs=0.01)
+
+
 def test_fingerprints_add_up():
     a, b = "one two three\nfour five six", "seven eight"
     both = fingerprints.add(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
