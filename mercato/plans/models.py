@@ -76,29 +76,29 @@ def _fit_gbt(train: DataFrame, score: DataFrame, features: list[str], label: str
     return model.transform(score).select("order_id", vector_to_array("probability")[1].alias(out))
 
 
-def negative_review_model(m: Marketplace, clip_days: float = 60.0) -> DataFrame:
+def negative_review_model(m: Marketplace) -> DataFrame:
     """P(negative review) for arrived orders purchased from the cutoff, trained on earlier ones.
 
     The label is the order's kept review (latest answered) scoring 2 or less; review columns
     are never used as features. Delay against the estimate dominates review outcomes, so the
-    model is a logistic regression on the delay (clipped to +-`clip_days`, a missing
-    estimate counted as the earliest) and its late part; with positive weights it ranks
-    orders by delay, which other order features were found not to improve on later orders.
+    model is a logistic regression on the signed logarithm of the delay (a missing estimate
+    counted as the earliest) and its late part; with positive weights it ranks orders by
+    delay, which other order features were found not to improve on later orders.
     """
     kept = dedupe_reviews(m.order_reviews, "order_id").where(F.col("review_score").isNotNull()).select(
         "order_id", (F.col("review_score") <= 2).cast("double").alias("label"))
     delay = _days("order_estimated_delivery_date", "order_delivered_customer_date")
-    clipped = F.when(delay.isNull(), F.lit(-clip_days)).otherwise(
-        F.greatest(F.lit(-clip_days), F.least(F.lit(clip_days), delay)))
+    arrived = m.orders.where(is_arrived())
+    known = F.coalesce(delay, arrived.agg(F.min(delay)).scalar(), F.lit(0.0))
     base = (
-        m.orders.where(is_arrived())
-        .select("order_id", clipped.alias("delay_clip"),
+        arrived
+        .select("order_id", (F.signum(known) * F.log1p(F.abs(known))).alias("log_delay"),
                 (F.col("order_purchase_timestamp") < F.to_timestamp_ntz(F.lit(CUTOFF))).alias("is_train"))
-        .withColumn("late_part", F.greatest(F.col("delay_clip"), F.lit(0.0)))
+        .withColumn("late_part", F.greatest(F.col("log_delay"), F.lit(0.0)))
         .join(kept, "order_id")
     )
     stages = [
-        VectorAssembler(inputCols=["delay_clip", "late_part"], outputCol="raw"),
+        VectorAssembler(inputCols=["log_delay", "late_part"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=100),
     ]

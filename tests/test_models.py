@@ -39,6 +39,17 @@ def test_negative_review_model_ranks_at_least_as_well_as_delay(m):
     assert auc(d.p_negative, d.y) >= baseline - 0.01
 
 
+def test_negative_review_model_tells_very_late_orders_apart(m):
+    """Some later orders are made to arrive 70 to 370 days after the estimate."""
+    very_late = "order_purchase_timestamp >= timestamp_ntz'2018-04-01' AND crc32(order_id) % 10 = 0 AND order_delivered_customer_date IS NOT NULL"
+    orders = m.orders.withColumn("order_delivered_customer_date", F.expr(
+        f"IF({very_late}, order_estimated_delivery_date + make_dt_interval(70 + crc32(order_id) % 301), order_delivered_customer_date)"))
+    got = models.negative_review_model(m.replace(orders=orders)).join(orders.where(very_late), "order_id").selectExpr(
+        "p_negative", "datediff(order_delivered_customer_date, order_estimated_delivery_date) AS days").dropna().toPandas()
+    by_days = got.groupby("days").p_negative.mean()
+    assert len(by_days) > 5 and by_days.is_monotonic_increasing and by_days.is_unique
+
+
 def test_late_delivery_model_beats_state_late_share(m):
     got = models.late_delivery_model(m).toPandas()
     lab = (m.orders.where(is_arrived() & F.col("order_estimated_delivery_date").isNotNull())
