@@ -14,6 +14,8 @@ from mercato.llm import (
     html_text,
     language_id,
     line_dedup,
+    pivot_clusters,
+    sentence_pieces,
     simhash,
     substring_dedup,
     token_files,
@@ -111,3 +113,24 @@ def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document, how many lie in a passage of 20 or more seen earlier, and a digest of the rest."""
     found = substring_dedup.remove_repeated_passages(_table(spark, root, "documents"), window=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every vector of 64 components, its squared distance, the sums of those, and a digest of its centroid."""
+    found = pivot_clusters.cluster_vectors(_table(spark, root, "embeddings"), clusters=40, rounds=5, dimensions=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document with an end id, decoded again.
+
+    `tokenizers` is the folder of vocabulary files (default: TOKENIZER_DIR). Returns doc_id,
+    n_tokens, and digests of the ids (decimal, joined by blanks) and of the decoded text.
+    """
+    model = sentence_pieces.read_model(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = sentence_pieces.encode(_table(spark, root, "documents").select("doc_id", "text"), model)
+    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256)
+    digested = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), "ids")
+    decoded = sentence_pieces.decode(digested, model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
