@@ -13,6 +13,7 @@ from mercato.plans import (
     delivery,
     geography,
     models,
+    order_store,
     payments,
     quality,
     reporting,
@@ -113,6 +114,14 @@ def delivery_days_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return delivery.delivery_days_percentiles(_m(spark, root))
 
 
+def order_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.order_backlog_by_day(_m(spark, root))
+
+
+def late_order_causes(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.late_order_causes(_m(spark, root))
+
+
 # Customers
 def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
     return customers.repeat_customer_rate(_m(spark, root))
@@ -291,6 +300,11 @@ def load_marketplace_tables(spark: SparkSession, root: str) -> DataFrame:
     return loading.load_marketplace_tables(spark, root, job_dir(spark, "load_marketplace_tables", root))
 
 
+def import_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Import `<folder>/<table>`, a delimited file or a folder of them for each table."""
+    return loading.import_csv_tables(spark, folder, job_dir(spark, "import_csv_tables", folder) + "/imported")
+
+
 def load_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
     return loading.reject_reasons(_m(spark, root))
 
@@ -330,6 +344,12 @@ def streaming_review_ingest(spark: SparkSession, root: str) -> DataFrame:
     return review_streams.review_ingest(spark, root, job_dir(spark, "streaming_review_ingest", root))
 
 
+def merge_order_export(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the orders under `root` into the order table that all exports share."""
+    m = _m(spark, root)
+    return order_store.merge_order_export(m.orders, m.order_items, job_dir(spark, "merge_order_export", "orders"))
+
+
 # Models
 def negative_review_model(spark: SparkSession, root: str) -> DataFrame:
     return models.negative_review_model(_m(spark, root))

@@ -6,12 +6,24 @@ rounding to 2 places is exact. An order with a NULL estimate is neither on time
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.expressions import SECONDS_PER_DAY, count_when, first_match, mean_days, money, percent, ratio
+from mercato.functions.expressions import (
+    SECONDS_PER_DAY,
+    col,
+    count_when,
+    first_match,
+    is_arrived,
+    is_delivered,
+    is_late,
+    mean_days,
+    money,
+    percent,
+    ratio,
+)
 from mercato.operators.ranking import share_of_total, top_k
-from mercato.plans.facts import arrived_orders, items_per_order, items_per_seller_order
+from mercato.plans.facts import arrived_orders, by_order, items_per_order, items_per_seller_order
 from mercato.sources.marketplace import Marketplace
 
 
@@ -167,12 +179,8 @@ def state_flow_matrix(m: Marketplace) -> DataFrame:
     The unit is a distinct (order, seller state, customer state) triple, so an order served
     from two states counts once in each.
     """
-    seller_states = (
-        m.order_items.select("order_id", "seller_id")
-        .join(m.sellers.select("seller_id", "seller_state"), "seller_id")
-        .select("order_id", "seller_state")
-        .distinct()
-    )
+    served = m.order_items.select("order_id", "seller_id").join(m.sellers.select("seller_id", "seller_state"), "seller_id")
+    seller_states = by_order(served.select("order_id", "seller_state")).distinct()
     orders = arrived_orders(m).join(m.customers.select("customer_id", "customer_state"), "customer_id")
     triples = seller_states.join(orders, "order_id")
     per_pair = triples.groupBy("seller_state", "customer_state").agg(*_order_measures())
@@ -205,3 +213,73 @@ def delivery_days_percentiles(m: Marketplace, accuracy: int = 10000) -> DataFram
         F.col("q")[0].alias("p50_days"),
         F.col("q")[1].alias("p90_days"),
     )
+
+
+def order_backlog_by_day(m: Marketplace, start: str = "2017-01-01", end: str = "2018-08-31") -> DataFrame:
+    """Orders that are open at the end of each day, per customer state: how far they are, and how many are overdue.
+
+    Cancelled and unavailable orders never count, nor do delivered ones without a delivery date.
+    An order waits for approval, then for hand-over to the carrier, then for delivery; a later
+    step that has happened counts even if an earlier one has no date. Days on which a state has no open order have no row.
+
+    An order enters a count on one day and leaves it on another, so it adds one row for each such event,
+    not one for each day it waits. Events are summed per state and day, and running totals
+    over those few sums (at most one per state and day) give the counts.
+    """
+    first, last = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    never = F.date_add(last, 1)
+
+    def day(moment: str) -> Column:
+        """The first day at whose end `moment` has passed."""
+        return F.coalesce(F.col(moment).cast("date"), never)
+
+    never_open = F.col("order_status").isin("canceled", "unavailable") | (is_delivered() & F.col("order_delivered_customer_date").isNull())
+    orders = m.orders.where(~never_open).join(m.customers.select("customer_id", "customer_state"), "customer_id").select(
+        F.col("customer_state").alias("state"),
+        F.greatest(day("order_purchase_timestamp"), first).alias("bought"),
+        day("order_approved_at").alias("approved"),
+        day("order_delivered_carrier_date").alias("sent"),
+        F.least(day("order_delivered_customer_date"), never).alias("arrived"),
+        day("order_estimated_delivery_date").alias("due"),
+    )
+    counts = {
+        "to_approve": ("bought", F.least("approved", "sent", "arrived")),
+        "to_hand_over": (F.greatest("bought", "approved"), F.least("sent", "arrived")),
+        "to_deliver": (F.greatest("bought", "sent"), "arrived"),
+        "overdue": (F.greatest("bought", "due"), "arrived"),
+    }
+    events = []
+    for i, (since, until) in enumerate(counts.values()):
+        since, until = col(since), col(until)
+        for moment, step in ((since, 1), (until, -1)):
+            steps = [F.lit(step if i == k else 0).cast("long").alias(name) for k, name in enumerate(counts)]
+            events.append(F.when(since < until, F.struct(moment.alias("day"), *steps)))
+    per_day = orders.select("state", F.inline(F.array_compact(F.array(*events)))).groupBy("state", "day").agg(
+        *[F.sum(name).alias(name) for name in counts])
+    days = Window.partitionBy("state").orderBy("day")
+    totals = per_day.select(
+        "state", F.col("day").alias("since"), F.coalesce(F.lead("day").over(days), F.date_add("day", 1)).alias("until"),
+        *[F.sum(name).over(days).alias(name) for name in counts],
+    ).withColumn("day", F.explode(F.sequence("since", F.date_sub("until", 1))))
+    open_orders = F.col("to_approve") + F.col("to_hand_over") + F.col("to_deliver")
+    return totals.where((open_orders > 0) & (F.col("day") <= last)).select(
+        "day", "state", open_orders.alias("open_orders"), "to_approve", "to_hand_over", "to_deliver", "overdue")
+
+
+def late_order_causes(m: Marketplace) -> DataFrame:
+    """Per seller, late orders by who was late: the seller, handing over after the deadline, or the carrier.
+
+    A seller's deadline for an order is the latest limit date of its items there. A late order
+    without a hand-over date is `late_unknown`. Sellers count whether or not the seller table knows them.
+    """
+    deadlines = by_order(m.order_items).groupBy("order_id", "seller_id").agg(F.max("shipping_limit_date").alias("deadline"))
+    orders = m.orders.where(is_arrived()).select("order_id", F.col("order_delivered_carrier_date").alias("sent"), is_late().alias("late"))
+    late, sent = F.col("late"), F.col("sent")
+    per_seller = deadlines.join(orders, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(late).alias("late_orders"),
+        F.count_if(late & (sent > F.col("deadline"))).alias("late_by_seller"),
+        F.count_if(late & (sent <= F.col("deadline"))).alias("late_by_carrier"),
+        F.count_if(late & sent.isNull()).alias("late_unknown"),
+    )
+    return per_seller.withColumn("seller_fault_pct", percent("late_by_seller", "orders"))

@@ -36,6 +36,11 @@ def arrived_orders(m: Marketplace) -> DataFrame:
     )
 
 
+def by_order(rows: DataFrame) -> DataFrame:
+    """`rows` dealt out by order: grouping by order and something else, and joining orders, then shuffle nothing more."""
+    return rows.repartition("order_id")
+
+
 def items_per_order(items: DataFrame) -> DataFrame:
     """One row per order_id: item rows `n_items`, price sum `price_sum`, freight sum `freight_sum`."""
     return items.groupBy("order_id").agg(
@@ -47,7 +52,7 @@ def items_per_order(items: DataFrame) -> DataFrame:
 
 def items_per_seller_order(items: DataFrame) -> DataFrame:
     """One row per (order_id, seller_id): item rows and price sum."""
-    return items.groupBy("order_id", "seller_id").agg(
+    return by_order(items).groupBy("order_id", "seller_id").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum("price").alias("price_sum"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import money, month_of, percent, ratio
-from mercato.plans.facts import categorised_products
+from mercato.plans.facts import by_order, categorised_products
 
 from mercato.sources.marketplace import Marketplace
 
@@ -20,7 +20,7 @@ def payment_reconciliation(m: Marketplace) -> DataFrame:
     before the full outer join, so the join is between two order-keyed aggregates.
     """
     due = m.order_items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("due"))
-    paid = m.order_payments.distinct().groupBy("order_id").agg(
+    paid = by_order(m.order_payments).distinct().groupBy("order_id").agg(
         F.sum("payment_value").alias("paid"), F.count(F.lit(1)).alias("payment_rows")
     )
     known = m.orders.select("order_id", F.lit(True).alias("has_order"))
@@ -46,7 +46,7 @@ def payment_mix_by_month(m: Marketplace) -> DataFrame:
     order counts once per month even if its row is repeated. The share is a window over one
     month's combinations, a set bounded by the payment types and instalment counts.
     """
-    per_order = m.order_payments.distinct().groupBy("order_id", "payment_type", "payment_installments").agg(
+    per_order = by_order(m.order_payments).distinct().groupBy("order_id", "payment_type", "payment_installments").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("payment_value").alias("value")
     )
     months = m.orders.select("order_id", month_of("order_purchase_timestamp").alias("month")).distinct()
@@ -75,13 +75,9 @@ def instalments_by_category(m: Marketplace) -> DataFrame:
     both, with its whole payment. Exact repeated payment rows count once. Payments are reduced
     to one row per order before the join, so the join is between order-keyed rows.
     """
-    pairs = (
-        m.order_items.select("order_id", "product_id")
-        .join(categorised_products(m), "product_id")
-        .select("category", "order_id")
-        .distinct()
-    )
-    per_order = m.order_payments.distinct().groupBy("order_id").agg(
+    items = m.order_items.select("order_id", "product_id").join(categorised_products(m), "product_id")
+    pairs = by_order(items.select("category", "order_id")).distinct()
+    per_order = by_order(m.order_payments).distinct().groupBy("order_id").agg(
         F.max("payment_installments").alias("instalments"), F.sum("payment_value").alias("paid")
     )
     per_category = pairs.join(per_order, "order_id").groupBy("category").agg(

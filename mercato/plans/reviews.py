@@ -14,7 +14,7 @@ from mercato.functions.expressions import SECONDS_PER_DAY, first_match, percent,
 from mercato.operators.components import shared_value_components
 from mercato.operators.dedupe import keep_first, merge_keep_first
 from mercato.operators.ranking import share_of_total, top_k
-from mercato.plans.facts import arrived_orders, categorised_products, delivered_items, review_stats_per_order
+from mercato.plans.facts import arrived_orders, by_order, categorised_products, delivered_orders, review_stats_per_order
 from mercato.sources.marketplace import Marketplace
 
 REVIEW_KEYS = ("review_id", "order_id")
@@ -81,9 +81,10 @@ def category_reviews(m: Marketplace, n: int = 10, grain: str = "item") -> DataFr
     `grain="item"` measures item x review row pairs, as the source does; `grain="order"`
     counts each (category, order) pair once with the order's kept review.
     """
+    items = m.order_items.select("order_id", "product_id").join(categorised_products(m), "product_id")
     pairs = (
-        delivered_items(m)
-        .join(categorised_products(m), "product_id")
+        by_order(items.select("category", "order_id"))
+        .join(delivered_orders(m).select("order_id"), "order_id", "left_semi")
         .groupBy("category", "order_id")
         .agg(F.count(F.lit(1)).alias("n_items"))
         .join(_order_review_stats(m, grain), "order_id")
@@ -172,12 +173,11 @@ def category_delivery_penalty(m: Marketplace) -> DataFrame:
     reviews has a NULL gap and sorts last.
     """
     timed = arrived_orders(m).where(F.col("late").isNotNull()).select("order_id", "late")
+    items = m.order_items.select("order_id", "product_id").join(categorised_products(m), "product_id")
     pairs = (
-        m.order_items.select("order_id", "product_id")
-        .join(timed, "order_id")
-        .join(categorised_products(m), "product_id")
-        .select("category", "order_id", "late")
+        by_order(items.select("category", "order_id"))
         .distinct()
+        .join(timed, "order_id")
         .join(review_stats_per_order(m.order_reviews), "order_id")
     )
     late, on_time = F.col("late"), ~F.col("late")

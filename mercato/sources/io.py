@@ -1,11 +1,4 @@
-"""Reading raw tables and writing results for reporting tools.
-
-CSV is read with an explicit schema, by header name (never by position): every column is
-first read as text, misspelt headers are renamed, and only then are values cast, so a
-reordered or misspelt header cannot shift data into the wrong column. Quoted fields may
-hold commas, quotes and line breaks (`multiLine`); a multi-line CSV cannot be split inside
-a file, so large inputs should be converted to Parquet once and read from there.
-"""
+"""Reading raw tables, and writing results for reporting tools."""
 
 from __future__ import annotations
 
@@ -13,40 +6,33 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
+from mercato.functions.parsing import parsed
+from mercato.sources.csv_files import CSV_FORMAT, read_by_header
 from mercato.sources.marketplace import conform_schema
 from mercato.sources.schema import HEADER_ALIASES, TABLES
-from mercato.sources.tables import latest_version, new_version
+from mercato.sources.tables import latest_version, new_version, publish, version_beside
 
 # Text written for NULL in delimited exports, so that NULL and the empty string stay apart.
 CSV_NULL = "\\N"
-CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Timestamps keep all six fractional digits in delimited exports.
 CSV_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
-def read_raw_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
-    """All columns of a headered CSV as strings, named as in the header."""
-    header = spark.read.options(**CSV_READ).option("nullValue", null_value).csv(path).columns
-    schema = StructType([StructField(c, StringType(), True) for c in header])
-    return spark.read.options(**CSV_READ).option("nullValue", null_value).schema(schema).csv(path)
-
-
 def load_table(spark: SparkSession, table: str, path: str, fmt: str = "csv") -> DataFrame:
     """Scan one of the nine tables with its declared names and types.
 
-    CSV values that do not parse become NULL here; `validate_rows` reports them instead.
+    Delimited files are matched by their own headers. Values in them that don't fit their type
+    become NULL here; `import_csv_tables` and `validate_rows` report them instead.
     """
     if fmt == "parquet":
         return conform_schema(spark.read.parquet(path), table)
     if fmt != "csv":
         raise ValueError("fmt must be 'csv' or 'parquet'")
-    raw = read_raw_csv(spark, path)
-    renamed = raw.withColumnsRenamed({k: v for k, v in HEADER_ALIASES.items() if k in raw.columns})
-    spec = TABLES[table]
-    return renamed.select(*[F.col(n).try_cast(t).alias(n) for n, t in spec.columns])
+    raw = read_by_header(spark, path, HEADER_ALIASES)
+    renamed = raw.withColumnsRenamed(HEADER_ALIASES)
+    return renamed.select(*[parsed(F.col(n), t).alias(n) for n, t in TABLES[table].columns])
 
 
 def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
@@ -55,31 +41,30 @@ def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> str:
-    """Write a result for a reporting tool as a new version under `path`; return its folder.
+    """Write a result to the folder `path` for a reporting tool, in place of any earlier export; return `path`.
 
-    The newest complete version replaces earlier exports for readers; nothing is deleted.
-    Delimited text has a header; NULL is written as `\\N` and the empty string as `""`, so
+    Whatever reads the folder finds one export: the new one is written beside it and moved in
+    when it is complete, and the one before stays in `<path>-versions`. Delimited text has a
+    header; NULL is written as `\\N` and the empty string as `""`, so
     both survive a round trip. Text that looks like the mark of NULL gets one more backslash. Columnar output is Parquet.
     """
-    folder = new_version(path)
+    version = version_beside(path)
     if fmt == "parquet":
-        df.write.parquet(folder)
+        df.write.parquet(version)
     elif fmt == "csv":
-        _each_text(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c)).write.options(header="true", escape='"', quote='"', nullValue=CSV_NULL, emptyValue='""',
-                         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", **CSV_TIMES).csv(folder)
+        marked = _each_text(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+        marked.write.options(**CSV_FORMAT, **CSV_TIMES, nullValue=CSV_NULL, emptyValue='""').csv(version)
     else:
         raise ValueError("fmt must be 'csv' or 'parquet'")
-    return folder
+    publish(df.sparkSession, version, path)
+    return path
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
-    """Read the newest complete export under `path` with the result's own types."""
-    folder = latest_version(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"no complete export under {path}")
+    """Read the export at `path` with the result's own types."""
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(folder)
-    rows = spark.read.options(**CSV_READ).options(nullValue=CSV_NULL, emptyValue="", **CSV_TIMES).schema(schema).csv(folder)
+        return spark.read.schema(schema).parquet(path)
+    rows = spark.read.options(**CSV_FORMAT, **CSV_TIMES, multiLine="true", nullValue=CSV_NULL, emptyValue="").schema(schema).csv(path)
     return _each_text(rows, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substr(c, F.lit(2))).otherwise(c))
 
 

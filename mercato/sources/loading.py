@@ -26,9 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from mercato.functions.parsing import parsed
+from mercato.operators.profile import profile_columns
+from mercato.sources.csv_files import BROKEN, read_by_header
 from mercato.sources.marketplace import Marketplace, read_marketplace
 from mercato.sources.schema import HEADER_ALIASES, STATE_COLUMNS, TABLES
-from mercato.sources.tables import latest_version, mark_complete, new_version
+from mercato.sources.tables import latest_version, mark_complete, new_version, publish, version_beside
 
 REASON = "reject_reason"
 
@@ -40,8 +43,8 @@ def _any(conds: list[Column]) -> Column:
 def validate_rows(df: DataFrame, table: str) -> DataFrame:
     """The table's declared columns plus `reject_reason` (NULL for rows that load).
 
-    `df` may be typed (Parquet) or all text (raw CSV); text is cast with `try_cast` and a
-    value that does not parse is `unparseable`. Values are otherwise never changed, except
+    `df` may be typed (Parquet) or all text (raw CSV); text that has no value of its declared
+    type is `unparseable`. Values are otherwise never changed, except
     that trailing blanks of state codes are removed.
     """
     spec = TABLES[table]
@@ -52,8 +55,10 @@ def validate_rows(df: DataFrame, table: str) -> DataFrame:
         c = F.col(name)
         if types[name] != dtype.simpleString():
             if isinstance(df.schema[name].dataType, StringType):
-                unparsed.append(c.isNotNull() & c.try_cast(dtype).isNull())
-            c = c.try_cast(dtype)
+                unparsed.append(c.isNotNull() & parsed(c, dtype).isNull())
+                c = parsed(c, dtype)
+            else:
+                c = c.try_cast(dtype)
         if name in STATE_COLUMNS:
             c = F.rtrim(c)
         cols.append(c.alias(name))
@@ -153,3 +158,46 @@ def read_loaded(spark: SparkSession, out: str) -> Marketplace:
     if run is None:
         raise FileNotFoundError(f"no complete load under {out}")
     return Marketplace(**{n: spark.read.schema(s.schema).parquet(f"{run}/tables/{s.stem}") for n, s in TABLES.items()})
+
+
+def typed_rows(raw: DataFrame, table: str) -> DataFrame:
+    """Rows read as text, with their declared types and `reject_reason`: which value doesn't fit, NULL if all do.
+
+    Columns keep the names they came with, misspelt ones too.
+    """
+    types = dict(TABLES[table].columns)
+    names = [c for c in raw.columns if c != BROKEN]
+    kinds = {c: types.get(HEADER_ALIASES.get(c, c)) for c in names}
+    if sorted(HEADER_ALIASES.get(c, c) for c in names) != sorted(types):
+        raise ValueError(f"{table}: its columns are {sorted(types)}, not {sorted(names)}")
+    misfits = [F.when(F.col(c).isNotNull() & parsed(F.col(c), t).isNull(), F.lit(f"{c} is not {t.simpleString()}")) for c, t in kinds.items()]
+    reason = F.coalesce(F.when(F.col(BROKEN).isNotNull(), F.lit("number of values differs from the header's")), *misfits)
+    return raw.select(*[parsed(F.col(c), t).alias(c) for c, t in kinds.items()], reason.alias(REASON), F.struct(*names).alias("_raw"))
+
+
+def import_csv_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Import the nine tables from delimited files into `out`, and profile every column as loaded.
+
+    `<folder>/<table>` (a file or a folder of files) holds each table. Rows that load keep every
+    value; a row with a value that doesn't fit its column's type goes to `<out>/quarantine` whole,
+    with table name, reason and its texts as JSON. Loaded tables are `<out>/<table>.parquet`, where
+    `read_marketplace` finds them. `out` is replaced as a whole once all tables are
+    written, so a rerun over the same files leaves the same rows. Keys are not judged here; `load_marketplace_tables` does that.
+
+    Returns table_name, column_name, rows, rejected, filled, distinct_values and characters.
+    """
+    version = version_beside(out)
+    for name, spec in TABLES.items():
+        judged = typed_rows(read_by_header(spark, f"{folder.rstrip('/')}/{spec.stem}", HEADER_ALIASES), name)
+        judged.where(F.col(REASON).isNull()).drop(REASON, "_raw").write.parquet(f"{version}/{spec.stem}.parquet")
+        judged.where(F.col(REASON).isNotNull()).select(
+            F.lit(spec.stem).alias("table_name"), REASON, F.to_json("_raw").alias("row")).write.mode("append").parquet(f"{version}/quarantine")
+    mark_complete(spark, version, "_SUCCESS")
+    publish(spark, version, out)
+
+    rejected = spark.read.parquet(f"{out}/quarantine").groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected"))
+    profiles = [
+        profile_columns(spark.read.parquet(f"{out}/{spec.stem}.parquet")).withColumn("table_name", F.lit(spec.stem)) for spec in TABLES.values()
+    ]
+    return reduce(DataFrame.unionByName, profiles).join(rejected, "table_name", "left").select(
+        "table_name", "column_name", "rows", F.coalesce("rejected", F.lit(0).cast("long")).alias("rejected"), "filled", "distinct_values", "characters")

@@ -4,6 +4,9 @@ A job that "replaces" a result never deletes anything: it writes a new version f
 `<path>/v=<time>-<id>` and readers take the newest version that finished writing (Spark's
 `_SUCCESS` marker, or an explicit marker for multi-table runs). A failed or interrupted
 write leaves no marker, so readers keep seeing the previous version.
+
+Tools that read a folder as it stands know nothing of versions. For them `publish` puts a finished
+version in the place of the one before, which is kept beside the folder, not in it.
 """
 
 from __future__ import annotations
@@ -56,3 +59,30 @@ def mark_complete(spark: SparkSession, folder: str, marker: str = "_COMPLETE") -
     """Create an empty marker file in `folder`."""
     fs, p = _fs(spark, f"{folder}/{marker}")
     fs.create(p, False).close()
+
+
+def version_beside(path: str) -> str:
+    """A fresh version folder next to `path`, where a reader of `path` doesn't see it."""
+    return new_version(f"{path.rstrip('/')}-versions")
+
+
+def publish(spark: SparkSession, version: str, path: str) -> None:
+    """Make `path` the finished folder `version`; what it held so far moves to a version folder beside it.
+
+    A folder that Spark didn't write, or didn't finish, is never moved: that is an error.
+    """
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        if not exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+            raise FileExistsError(f"{path} holds something else than a finished result")
+        earlier = _fs(spark, version_beside(path))[1]
+        fs.mkdirs(earlier.getParent())
+        if not fs.rename(target, earlier):
+            raise OSError(f"{path} can't be moved to {earlier}")
+    else:
+        earlier = None
+        fs.mkdirs(target.getParent())
+    if not fs.rename(_fs(spark, version)[1], target):
+        if earlier is not None:
+            fs.rename(earlier, target)
+        raise OSError(f"{version} can't be moved to {path}")

@@ -9,6 +9,7 @@ from mercato.sources.io import export_report
 from pyspark.sql import functions as F
 
 from mercato.sources import io, loading
+from mercato.sources.csv_files import read_by_header
 from mercato.sources.marketplace import read_marketplace
 from mercato.sources.schema import TABLES
 from tests.fixtures import frame
@@ -90,7 +91,7 @@ def test_csv_load_by_header_with_misspelt_columns(spark, tmp_path):
     assert rows["p1"].product_category_name == "cama, mesa e banho"
     assert rows["p1"].product_name_length == 40
     assert rows["p2"].product_name_length is None
-    raw = io.read_raw_csv(spark, str(path))
+    raw = read_by_header(spark, str(path))
     judged = {r.product_id: r.reject_reason for r in loading.validate_rows(raw, "products").collect()}
     assert judged == {"p1": None, "p2": "unparseable"}
 
@@ -107,6 +108,8 @@ def test_export_round_trip_keeps_text_nulls_and_types(spark, tmp_path, fmt):
     path = str(tmp_path / "export")
     io.export_report(df.where(F.col("review_id") == "r1"), path, fmt).collect()
     back = io.export_report(df, path, fmt)
+    plain = spark.read.parquet(path) if fmt == "parquet" else spark.read.csv(path, header=True, multiLine=True, escape='"')
+    assert plain.count() == 3  # whoever reads the folder as it stands finds one export
     assert back.schema == df.schema
     assert sorted(back.collect()) == sorted(df.collect())
 
@@ -115,3 +118,11 @@ def test_text_that_looks_like_the_mark_of_null(spark, tmp_path):
     df = spark.createDataFrame([(1, "\\N"), (2, None), (3, ""), (4, "\\\\N"), (5, "N")], "i int, t string")
     got = {r.i: r.t for r in export_report(df, str(tmp_path / "out"), "csv").collect()}
     assert got == {1: "\\N", 2: None, 3: "", 4: "\\\\N", 5: "N"}
+
+
+def test_export_never_replaces_foreign_files(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        io.write_report(spark.range(3), str(tmp_path / "mine"))
+    assert (tmp_path / "mine" / "notes.txt").read_text() == "kept"
