@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
@@ -42,3 +44,24 @@ def _folder():
 def city_key(c: Column) -> Column:
     """`fold_city` applied to a column, one Arrow batch at a time."""
     return _folder()(c)
+
+
+def _bare_folder():
+    def fold(texts):
+        import sys as _sys
+        import unicodedata as _ud
+
+        marks = dict.fromkeys(i for i in range(_sys.maxunicode + 1) if _ud.category(chr(i)).startswith("M"))
+
+        def one(text):
+            return text.lower() if text.isascii() else _ud.normalize("NFD", text).translate(marks).lower()
+
+        return (t.map(one, na_action="ignore") for t in texts)
+
+    fold.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return pandas_udf(fold, "string")
+
+
+def bare_letters(c: Column) -> Column:
+    """Text in canonical decomposition without its combining marks, in lower case: accents and case make no difference."""
+    return _bare_folder()(c)

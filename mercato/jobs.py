@@ -13,6 +13,7 @@ from mercato.plans import (
     delivery,
     geography,
     models,
+    offers,
     order_store,
     payments,
     quality,
@@ -24,7 +25,7 @@ from mercato.plans import (
 )
 from mercato.session import job_dir
 from mercato.sources import io, loading
-from mercato.sources.marketplace import read_marketplace
+from mercato.sources.marketplace import read_earlier_reviews, read_marketplace
 from mercato.streaming import order_streams, review_streams
 
 
@@ -151,6 +152,14 @@ def approx_monthly_distinct_persons(spark: SparkSession, root: str) -> DataFrame
     return customers.approx_monthly_distinct_persons(_m(spark, root))
 
 
+def follow_up_categories(spark: SparkSession, root: str) -> DataFrame:
+    return offers.follow_up_categories(_m(spark, root))
+
+
+def follow_up_offers(spark: SparkSession, root: str) -> DataFrame:
+    return offers.follow_up_offers(_m(spark, root))
+
+
 # Reviews
 def review_score_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_score_distribution(_m(spark, root))
@@ -188,7 +197,15 @@ def review_order_groups(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_order_groups(_m(spark, root))
 
 
+def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.complaint_terms(_m(spark, root).order_reviews.unionByName(read_earlier_reviews(spark, root)))
+
+
 # Sellers
+def red_seller_removal_impact(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.red_seller_removal_impact(_m(spark, root))
+
+
 def seller_ranking(spark: SparkSession, root: str) -> DataFrame:
     return sellers.seller_ranking(_m(spark, root))
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.expressions import SECONDS_PER_DAY, first_match, percent, ratio
+from mercato.functions.expressions import SECONDS_PER_DAY, as_decimal, first_match, money, percent, ratio
+from mercato.functions.text import bare_letters
 from mercato.operators.components import shared_value_components
 from mercato.operators.dedupe import keep_first, merge_keep_first
 from mercato.operators.ranking import share_of_total, top_k
@@ -256,3 +257,29 @@ def review_order_groups(m: Marketplace) -> DataFrame:
         F.col("group_orders").cast("long").alias("group_orders"),
         F.col("group_reviews").cast("long").alias("group_reviews"),
     )
+
+
+def complaint_terms(reviews: DataFrame) -> DataFrame:
+    """Per word and pair of successive words of review messages, how many reviews hold it and how many of those are negative.
+
+    Rows that are equal in every column count once. Case, accents and what separates two words
+    make no difference; a word is a run of letters. `lift` compares a term's negative share with
+    that of all reviews that have a score and a message. A review counts once for each of its
+    terms, and counts are summed within each task first, so frequent terms shuffle little.
+    """
+    scored = reviews.where(F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull()).distinct()
+    words = scored.select(
+        (F.col("review_score") <= 2).cast("long").alias("negative"),
+        F.regexp_extract_all(bare_letters(F.col("review_comment_message")), F.lit(r"\p{L}+"), F.lit(0)).alias("words"))
+    following = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
+    pairs = F.array_compact(F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b)))
+    terms = F.array_distinct(F.concat("words", pairs))
+    # The NULL term stands for the review itself, and so counts all of them.
+    counted = words.select("negative", F.explode(F.array_append(terms, F.lit(None).cast("string"))).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("negative").alias("negative_reviews")).checkpoint()
+    everything = counted.where(F.col("term").isNull()).select(F.struct("reviews", "negative_reviews")).scalar()
+    negative, total = as_decimal("negative_reviews", 12, 2), as_decimal(everything["reviews"], 12, 0)
+    share = negative * total / (as_decimal("reviews", 12, 0) * as_decimal(everything["negative_reviews"], 10, 0))
+    return counted.where(F.col("term").isNotNull()).select(
+        "term", "reviews", "negative_reviews", percent("negative_reviews", "reviews").alias("negative_pct"),
+        F.when(everything["negative_reviews"] > 0, money(share)).alias("lift"))

@@ -17,6 +17,8 @@ from mercato.functions.expressions import money, percent, ratio
 from mercato.operators.ranking import rank_and_position, share_of_total, tile_of_position, top_k
 from mercato.plans.facts import (
     arrived_orders,
+    by_order,
+    categorised_products,
     delivered_orders,
     items_per_seller_order,
     review_stats_per_order,
@@ -282,3 +284,38 @@ def seller_ranking(m: Marketplace, min_orders: int = 10, n: int = 20, grain: str
         F.rank().over(by_value).cast("long").alias("revenue_rank"),
         tile_of_position(F.row_number().over(by_position), "_total", 4).alias("revenue_quartile"),
     ).orderBy("revenue_rank", "seller_id")
+
+
+def red_seller_removal_impact(m: Marketplace, min_orders: int = 10) -> DataFrame:
+    """Per product category, what removing all Red sellers would change: revenue, products on offer, late orders and review scores.
+
+    Over items of arrived orders. `products_lost` are those that only Red sellers sold. Late
+    share and mean score are over distinct orders, each with the one review kept for it, and
+    `_after` leaves out the items of Red sellers. What counts distinct orders and what counts
+    distinct products are grouped together, so the items are read and shuffled once for both.
+    """
+    red = classify_sellers(seller_metrics(m, min_orders)).where(F.col("health_status") == TIERS[2]).select("seller_id", F.lit(True).alias("red"))
+    scores = dedupe_reviews(m.order_reviews, "order_id").select("order_id", "review_score")
+    orders = arrived_orders(m).select("order_id", F.coalesce("late", F.lit(False)).alias("late")).join(scores, "order_id", "left")
+    sold = m.order_items.select("order_id", "product_id", "seller_id", "price").join(categorised_products(m), "product_id").join(red, "seller_id", "left")
+    items = by_order(sold.select("order_id", "product_id", "category", "price", F.coalesce("red", F.lit(False)).alias("red"))).join(orders, "order_id")
+    grains = F.array(
+        F.struct(F.lit(True).alias("is_order"), F.col("order_id").alias("id"), "price", "late", "review_score"),
+        F.struct(F.lit(False).alias("is_order"), F.col("product_id").alias("id"), F.lit(None).alias("price"), F.lit(None).alias("late"), F.lit(None).alias("review_score")),
+    )
+    each = items.select("category", "red", F.inline(grains)).groupBy("category", "is_order", "id").agg(
+        F.sum("price").alias("revenue"), F.sum(F.when(F.col("red"), F.col("price"))).alias("red_revenue"),
+        F.bool_and("red").alias("lost"), F.max("late").alias("late"), F.max("review_score").alias("score"))
+    order, stays = F.col("is_order"), F.col("is_order") & ~F.col("lost")
+    per_category = each.groupBy("category").agg(
+        F.sum("revenue").alias("revenue"), F.coalesce(F.sum("red_revenue"), F.lit(0)).alias("red_revenue"),
+        F.count_if(~order).alias("products"), F.count_if(~order & F.col("lost")).alias("products_lost"),
+        F.count_if(order).alias("orders"), F.count_if(order & F.col("late")).alias("late"),
+        F.count_if(stays).alias("orders_after"), F.count_if(stays & F.col("late")).alias("late_after"),
+        F.sum("score").alias("score"), F.count("score").alias("scored"),
+        F.sum(F.when(stays, F.col("score"))).alias("score_after"), F.count(F.when(stays, F.col("score"))).alias("scored_after"))
+    return per_category.select(
+        "category", money("revenue").alias("revenue"), money("red_revenue").alias("red_revenue"),
+        percent("red_revenue", "revenue").alias("red_revenue_pct"), "products", "products_lost",
+        percent("late", "orders").alias("late_pct"), percent("late_after", "orders_after").alias("late_pct_after"),
+        ratio("score", "scored").alias("avg_review_score"), ratio("score_after", "scored_after").alias("avg_review_after"))

@@ -84,3 +84,8 @@ def read_table(spark: SparkSession, root: str, table: str, infer: bool = False)
 def read_marketplace(spark: SparkSession, root: str) -> Marketplace:
     """Lazily read all nine tables stored as Parquet under `root`."""
     return Marketplace(**{name: read_table(spark, root, name) for name in TABLES})
+
+
+def read_earlier_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews from before the order table begins, with the columns of `order_reviews`."""
+    return spark.read.schema(TABLES["order_reviews"].schema).parquet(f"{root.rstrip('/')}/earlier_reviews.parquet")

@@ -11,7 +11,7 @@ import duckdb
 
 VIEWS = (
     "shop_orders", "order_items", "order_payments", "order_reviews", "customers",
-    "sellers", "products", "product_category_translation", "geolocation",
+    "sellers", "products", "product_category_translation", "geolocation", "earlier_reviews",
 )
 
 
