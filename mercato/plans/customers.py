@@ -13,8 +13,7 @@ from mercato.operators.ranking import share_of_total
 from mercato.plans.facts import delivered_orders, items_per_order
 from mercato.sources.marketplace import Marketplace
 
-SEGMENTS = ((1, "1 order"), (2, "2 orders"), (3, "3 orders"))
-SEGMENT_OVERFLOW = "4+ orders"
+SINGLE = "1 order"
 
 
 def _person_orders(m: Marketplace) -> DataFrame:
@@ -66,9 +65,12 @@ def person_spend(m: Marketplace, grain: str = "item") -> DataFrame:
     )
 
 
-def customer_frequency_cohorts(m: Marketplace, grain: str = "item") -> DataFrame:
-    """Persons segmented by purchase count: size, share, mean lifetime spend and mean price."""
-    segment = first_match([(F.col("n") == k, label) for k, label in SEGMENTS], SEGMENT_OVERFLOW)
+def customer_frequency_cohorts(m: Marketplace, grain: str = "item", cap: int = 4) -> DataFrame:
+    """Persons segmented by purchase count: size, share, mean lifetime spend and mean price.
+
+    Persons with `cap` purchases or more are one segment.
+    """
+    segment = first_match([(F.col("n") == 1, SINGLE), *((F.col("n") == k, f"{k} orders") for k in range(2, cap))], f"{cap}+ orders")
     per_segment = person_spend(m, grain).groupBy(segment.alias("frequency_segment")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("total_spent").alias("spent"),
@@ -87,7 +89,7 @@ def loyalty_value_multiple(m: Marketplace) -> DataFrame:
     """Each frequency segment's lifetime value and mean price relative to the '1 order' segment."""
     cohorts = customer_frequency_cohorts(m)
     w = Window.partitionBy()
-    one = F.col("frequency_segment") == F.lit(SEGMENTS[0][1])
+    one = F.col("frequency_segment") == F.lit(SINGLE)
     base_ltv = F.max(F.when(one, F.col("avg_lifetime_value"))).over(w)
     base_price = F.max(F.when(one, F.col("avg_order_value"))).over(w)
     return cohorts.select(
@@ -100,7 +102,12 @@ def loyalty_value_multiple(m: Marketplace) -> DataFrame:
 def loyal_ltv_multiple(m: Marketplace) -> DataFrame:
     """One value: mean total spend of persons with two or more delivered item rows over that of
     persons with one, from the rounded per-person spend."""
-    agg = person_spend(m).agg(
+    return loyal_multiple_of(person_spend(m))
+
+
+def loyal_multiple_of(spend: DataFrame) -> DataFrame:
+    """`loyal_ltv_multiple` of a table of persons with their item rows `n` and `total_spent`."""
+    agg = spend.agg(
         F.sum(F.when(F.col("n") >= 2, F.col("total_spent"))).alias("loyal_sum"),
         F.count(F.when(F.col("n") >= 2, 1)).alias("loyal_n"),
         F.sum(F.when(F.col("n") == 1, F.col("total_spent"))).alias("single_sum"),

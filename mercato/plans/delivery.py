@@ -6,6 +6,8 @@ rounding to 2 places is exact. An order with a NULL estimate is neither on time
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,10 +150,13 @@ DELIVERY_BUCKETS = (
 DELIVERY_OVERFLOW = "5. Over 1 month"
 
 
-def delivery_time_buckets(m: Marketplace) -> DataFrame:
-    """Histogram of days from purchase to delivery in weekly buckets, with shares."""
+def delivery_time_buckets(m: Marketplace, buckets: Sequence[tuple[float, str]] = DELIVERY_BUCKETS, beyond: str = DELIVERY_OVERFLOW) -> DataFrame:
+    """Histogram of days from purchase to delivery, with shares.
+
+    `buckets` are the most days (inclusive, ascending) and the label of each; `beyond` labels the rest.
+    """
     sec = F.col("delivery_sec")
-    bucket = first_match([(sec <= days * SECONDS_PER_DAY, label) for days, label in DELIVERY_BUCKETS], DELIVERY_OVERFLOW)
+    bucket = first_match([(sec <= days * SECONDS_PER_DAY, label) for days, label in buckets], beyond)
     counts = arrived_orders(m).groupBy(bucket.alias("delivery_bucket")).agg(F.count(F.lit(1)).alias("orders"))
     return counts.select(
         "delivery_bucket",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.expressions import SECONDS_PER_DAY
 from mercato.functions.text import city_key
-from mercato.plans.facts import arrived_orders
+from mercato.plans.facts import arrived_orders, by_order
 from mercato.sources.marketplace import Marketplace
 
 # Bounding box of the country, in degrees: points outside are recording errors.
@@ -87,12 +87,12 @@ def delivery_distance_by_seller(m: Marketplace) -> DataFrame:
 
     The coordinate table has one row per postcode prefix, so it is small; adaptive execution
     broadcasts it to both joins once its measured size is under the broadcast threshold, and
-    shuffles otherwise.
+    shuffles otherwise. Sellers are joined before the orders, so that the sums per seller are
+    taken within each task first and a seller with a large share of all items doesn't meet in one.
     """
     coords = zip_prefix_coordinates(m).where(F.col("lat").isNotNull()).select("zip_code_prefix", "lat", "lng")
     c_coords = coords.toDF("customer_zip_code_prefix", "c_lat", "c_lng")
     s_coords = coords.toDF("seller_zip_code_prefix", "s_lat", "s_lng")
-    pairs = m.order_items.select("order_id", "seller_id").distinct()
     orders = (
         arrived_orders(m)
         .select("order_id", "customer_id", "delivery_sec")
@@ -100,7 +100,8 @@ def delivery_distance_by_seller(m: Marketplace) -> DataFrame:
         .join(c_coords, "customer_zip_code_prefix")
     )
     sellers = m.sellers.select("seller_id", "seller_zip_code_prefix").join(s_coords, "seller_zip_code_prefix")
-    units = pairs.join(orders, "order_id").join(sellers, "seller_id").withColumn(
+    pairs = by_order(m.order_items.select("order_id", "seller_id").join(sellers, "seller_id")).distinct()
+    units = pairs.join(orders, "order_id").withColumn(
         "km", haversine_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng"))
     )
     return units.groupBy("seller_id").agg(

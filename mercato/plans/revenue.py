@@ -17,6 +17,7 @@ from mercato.functions.expressions import (
 )
 from mercato.operators.ranking import rank_and_position, share_of_total, tile_of_position, top_k
 from mercato.plans.facts import (
+    by_order,
     categorised_products,
     delivered_items,
     delivered_orders,
@@ -87,11 +88,12 @@ def revenue_growth(m: Marketplace, start: str = "2017-01-01", end: str = "2018-0
     """Monthly delivered revenue in [start, end] (whole months) with the previous row's revenue,
     month-on-month growth and running total. Months without revenue are skipped, so the lag
     is by row; growth is NULL on the first row and when the previous revenue is zero."""
-    months = (
-        delivered_order_revenue(m, start, end)
-        .groupBy("month")
-        .agg(money(F.sum("price_sum")).alias("revenue"))
-    )
+    months = delivered_order_revenue(m, start, end).groupBy("month").agg(money(F.sum("price_sum")).alias("revenue"))
+    return growth_of(months)
+
+
+def growth_of(months: DataFrame) -> DataFrame:
+    """`revenue_growth` of a table of months and their revenue."""
     w = Window.orderBy("month")
     prev = F.lag("revenue").over(w)
     return months.select(
@@ -106,9 +108,14 @@ def revenue_growth(m: Marketplace, start: str = "2017-01-01", end: str = "2018-0
 
 
 def revenue_growth_multiple(m: Marketplace, base: str = "2017-01-01", target: str = "2018-04-01") -> DataFrame:
-    """Delivered revenue of the target month over that of the base month (0 when a month has none)."""
+    """Delivered revenue of the target month over that of the base month (0 when a month has none).
+
+    The two months are ranges of the raw timestamp, so only row groups with orders of them are read.
+    """
     b, t = to_month(base), to_month(target)
-    per_order = delivered_order_revenue(m).where(F.col("month").isin(b, t))
+    bought = F.col("order_purchase_timestamp")
+    first, second = ((bought >= x.cast("timestamp_ntz")) & (bought < F.add_months(x, 1).cast("timestamp_ntz")) for x in (b, t))
+    per_order = delivered_order_revenue(m.replace(orders=m.orders.where(first | second)))
     sums = per_order.agg(
         F.sum(F.when(F.col("month") == b, F.col("price_sum"))).alias("b"),
         F.sum(F.when(F.col("month") == t, F.col("price_sum"))).alias("t"),
@@ -135,14 +142,19 @@ def peak_growth_months(m: Marketplace, start: str = "2017-01-01", end: str = "20
 
 
 def top_categories(m: Marketplace, n: int = 10) -> DataFrame:
-    """The `n` categories with most delivered revenue, with orders, mean item price and sellers."""
-    items = delivered_items(m).join(categorised_products(m), "product_id")
-    per_category = items.groupBy("category").agg(
-        F.sum("price").alias("rev"),
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("seller_id").alias("sellers"),
-    )
+    """The `n` categories with most delivered revenue, with orders, mean item price and sellers.
+
+    Items become one row per category and order, then one per category and seller, so orders
+    and sellers are counted without a copy of every item for each count.
+    """
+    items = m.order_items.select("order_id", "product_id", "seller_id", "price").join(categorised_products(m), "product_id")
+    per_order = by_order(items.drop("product_id")).join(delivered_orders(m).select("order_id"), "order_id", "left_semi").groupBy("category", "order_id").agg(
+        F.sum("price").alias("rev"), F.count(F.lit(1)).alias("n"), F.collect_set("seller_id").alias("sellers"))
+    once = F.coalesce(F.col("place") == 0, F.lit(True))  # an order's sums go with the first of its sellers
+    per_seller = per_order.select("category", "rev", "n", F.posexplode_outer("sellers").alias("place", "seller_id")).groupBy("category", "seller_id").agg(
+        F.sum(F.when(once, F.col("rev"))).alias("rev"), F.sum(F.when(once, F.col("n"))).alias("n"), F.count_if(once).alias("orders"))
+    per_category = per_seller.groupBy("category").agg(
+        F.sum("rev").alias("rev"), F.sum("n").alias("n"), F.sum("orders").alias("orders"), F.count("seller_id").alias("sellers"))
     out = per_category.select(
         "category",
         money("rev").alias("revenue"),
@@ -184,7 +196,12 @@ def seller_concentration(m: Marketplace, tiles: int = 10) -> DataFrame:
     Sellers are ordered by revenue descending, ties by seller_id, and cut into equal tiles
     (the first ones one larger); there is no order minimum.
     """
-    ranked = rank_and_position(seller_revenue(m), "revenue", ["seller_id"])
+    return concentration_of(seller_revenue(m), tiles)
+
+
+def concentration_of(per_seller: DataFrame, tiles: int = 10) -> DataFrame:
+    """`seller_concentration` of a table of sellers and their revenue."""
+    ranked = rank_and_position(per_seller, "revenue", ["seller_id"])
     grouped = ranked.withColumn(
         "seller_group",
         F.when(tile_of_position("_position", "_total", tiles) == 1, F.lit("Top 10%")).otherwise(F.lit("Bottom 90%")),

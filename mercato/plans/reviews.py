@@ -7,6 +7,8 @@ its items twice. The `*_order_grain` variants first keep one review per order wi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,14 +118,17 @@ DELAY_BUCKETS = (
 DELAY_OVERFLOW = "4. 7+ days late"
 
 
-def delay_vs_reviews(m: Marketplace, grain: str = "item") -> DataFrame:
+def delay_vs_reviews(
+    m: Marketplace, grain: str = "item", buckets: Sequence[tuple[float, str]] = DELAY_BUCKETS, beyond: str = DELAY_OVERFLOW
+) -> DataFrame:
     """Review outcomes by days from estimate to delivery, over arrived orders with reviews.
 
     With `grain="item"` every review row counts (the source's `orders` is a review row
     count); a NULL estimate lands in the last bucket. `grain="order"` keeps one review per order.
+    `buckets` are the most days late (inclusive, ascending) and the label of each; `beyond` labels the rest.
     """
     d = F.col("delay_sec")
-    bucket = first_match([(d <= days * SECONDS_PER_DAY, label) for days, label in DELAY_BUCKETS], DELAY_OVERFLOW)
+    bucket = first_match([(d <= days * SECONDS_PER_DAY, label) for days, label in buckets], beyond)
     rows = arrived_orders(m).select("order_id", bucket.alias("delivery_status")).join(
         _order_review_stats(m, grain), "order_id"
     )

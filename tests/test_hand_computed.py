@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from mercato import jobs
 from mercato.plans import customers, delivery, revenue, reviews, sellers
-from tests.fixtures import hand_marketplace
+from tests.fixtures import frame, hand_marketplace, ts
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +106,74 @@ def test_row_counts_match_the_files(spark, sf001):
     assert len(got) == 8
     for name, rows in got.items():
         assert rows == pq.read_metadata(f"{sf001}/{stems.get(name, name)}.parquet").num_rows
+
+
+def test_growth_between_two_months(m):
+    assert revenue.revenue_growth_multiple(m, "2017-01-15", "2017-03-01").collect() == [
+        (dt.date(2017, 1, 1), dt.date(2017, 3, 1), D("180.00"), D("120.00"), D("0.67"))]
+    assert revenue.revenue_growth_multiple(m, "2017-02-01", "2017-03-01").head().multiple is None
+
+
+def test_peak_growth_months(m):
+    # January 180, March 120, August 60
+    want = [(dt.date(2017, 3, 1), 120, 180, D("-33.33")), (dt.date(2018, 8, 1), 60, 120, D("-50.00"))]
+    assert revenue.peak_growth_months(m).collect() == want
+    assert revenue.peak_growth_months(m, n=1).collect() == want[:1]
+
+
+def test_loyalty_multiples_of_single_purchases(m):
+    # one item: u3 spent 30, u5 60; two: u1 150; three: u2 120
+    got = [(r.frequency_segment, float(r.ltv_multiple), float(r.price_multiple)) for r in customers.loyalty_value_multiple(m).collect()]
+    assert got == [("1 order", 1, 1), ("2 orders", 3.33, 1.67), ("3 orders", 2.67, 0.89)]
+
+
+def test_penalty_of_late_delivery(m):
+    # scores: 5 where a week early, 3 in the last bucket
+    assert reviews.delay_review_penalty(m).collect() == [("1. 7+ days early", "4. 7+ days late", 2, 0)]
+
+
+def test_tiers_share_the_revenue_of_scored_sellers(m):
+    # s1 (210) and s2 (90) are Red, s3 (60) is Yellow
+    assert sellers.health_tier_revenue_share(m, min_orders=1).collect() == [("Yellow", 1, 60, D("16.67")), ("Red", 2, 300, D("83.33"))]
+
+
+def test_actions_for_sellers(m):
+    got = {r.seller_id: (r.revenue_rank, r.investigate, r.monitor, r.protect) for r in sellers.seller_action_list(m, min_orders=1, tiles=3).collect()}
+    assert got == {"s1": (1, True, False, True), "s2": (2, True, False, False), "s3": (3, False, True, False)}
+
+
+def test_order_grain_counts_each_order_once(m):
+    # o2 has two reviews, of which the higher score stays
+    got = {r.category: tuple(r)[1:] for r in reviews.category_reviews(m, grain="order").select("category", "avg_review_score").collect()}
+    assert got == {"housewares": (D("3.50"),), "toys": (4,), "cat_s3": (3,)}
+    late = {r.delivery_status: (r.orders, r.avg_review_score) for r in reviews.delay_vs_reviews(m, grain="order").collect()}
+    assert late["3. Up to 7 days late"] == (1, 2)  # o3 has no review
+    ranked = [(r.seller_id, r.total_revenue, r.avg_order_value, r.revenue_rank) for r in sellers.seller_ranking(m, min_orders=1, grain="order").collect()]
+    assert ranked == [("s1", 180, 90, 1), ("s2", 120, 60, 2), ("s3", 60, 60, 3)]
+
+
+def test_top_products_by_items(m):
+    assert revenue.top_products(m, 2).collect() == [("ps1", 4), ("ps2", 2)]
+
+
+def test_later_reviews_replace_stored_ones(spark, tmp_path):
+    def review(key, score, answered):
+        return (key, "o", score, None, None, ts("2018-01-01"), ts(answered) if answered else None)
+
+    first = frame(spark, "order_reviews", [review("a", 1, "2018-01-02"), review("a", 2, None), review("b", 3, "2018-01-05")])
+    later = frame(spark, "order_reviews", [review("a", 5, "2018-01-03"), review("b", 1, "2018-01-04"), review("c", 4, None), review("c", 4, None)])
+    path = str(tmp_path / "reviews")
+
+    def stored(batch):
+        return {r.review_id: r.review_score for r in reviews.upsert_reviews(batch, path).collect()}
+
+    assert stored(first) == {"a": 1, "b": 3}
+    for _ in range(2):
+        assert stored(later) == {"a": 5, "b": 3, "c": 4}
+
+
+def test_limits_of_buckets_and_segments(m):
+    # delivered after 7, 17, a second over 14, and 30 days, and persons with 2, 3, 1 and 1 items
+    assert [tuple(r)[:2] for r in delivery.delivery_time_buckets(m, [(14, "two weeks")], "more").collect()] == [("more", 3), ("two weeks", 1)]
+    assert {r.delivery_status: r.orders for r in reviews.delay_vs_reviews(m, buckets=[(0, "in time")], beyond="late").collect()} == {"in time": 1, "late": 3}
+    assert {r.frequency_segment: r.customers for r in customers.customer_frequency_cohorts(m, cap=2).collect()} == {"1 order": 2, "2+ orders": 2}

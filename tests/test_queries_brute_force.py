@@ -5,7 +5,7 @@ import math
 import pandas as pd
 import pytest
 
-from mercato.plans import customers, delivery, geography, reviews, scorecard, sellers
+from mercato.plans import customers, delivery, geography, reporting, revenue, reviews, scorecard, sellers
 from mercato.sources.marketplace import read_marketplace
 from tests.operators_support import components_by_union_find
 
@@ -79,15 +79,19 @@ def test_approx_distinct_persons_within_bound(m):
 
 
 def test_kpi_scorecard_agrees_with_its_sources(m):
-    rows = scorecard.kpi_scorecard(m).collect()
-    assert [r.metric for r in rows] == list(scorecard.KPI_METRICS)
-    kpi = {r.metric: r.value for r in rows}
-    from mercato.plans import revenue
-    assert kpi["total_gmv"] == revenue.revenue_overview(m).first().total
-    assert kpi["on_time_rate_pct"] == delivery.delivery_overview(m).first().on_time_pct
-    assert kpi["repeat_rate_pct"] == customers.repeat_customer_rate(m).first().repeat_rate_pct
-    top = [r.mom_growth_pct for r in revenue.revenue_growth(m).collect() if r.mom_growth_pct is not None]
-    assert kpi["peak_mom_growth_pct"] == max(top)
+    overview = revenue.revenue_overview(m).head()
+    want = {
+        "total_gmv": overview.total,
+        "avg_order_value": overview.avg_order_value,
+        "delivered_orders": m.orders.where("order_status = 'delivered'").count(),
+        "on_time_rate_pct": delivery.delivery_overview(m).head().on_time_pct,
+        "top_decile_revenue_pct": revenue.seller_concentration(m).where("seller_group = 'Top 10%'").head().revenue_pct,
+        "peak_mom_growth_pct": max(r.mom_growth_pct for r in revenue.revenue_growth(m).collect() if r.mom_growth_pct is not None),
+        "revenue_multiple": revenue.revenue_growth_multiple(m).head().multiple,
+        "repeat_rate_pct": customers.repeat_customer_rate(m).head().repeat_rate_pct,
+        "loyal_ltv_multiple": customers.loyal_ltv_multiple(m).head().value,
+    }
+    assert [tuple(r) for r in scorecard.kpi_scorecard(m).collect()] == list(want.items())
 
 
 def test_seller_health_transitions_follow_each_sellers_months(m):
@@ -106,3 +110,17 @@ def test_seller_health_transitions_follow_each_sellers_months(m):
     got = [tuple(r) for r in sellers.seller_health_transitions(m, min_orders=1).collect()]
     assert sorted(got) == sorted(want)
     assert want, "the odd-rows tables should give at least one seller two rated months"
+
+
+def test_refresh_writes_every_result_again(spark, sf0001, tmp_path):
+    m, out = read_marketplace(spark, sf0001), str(tmp_path / "reports")
+    counts = {r.result_name: r.rows for r in reporting.reporting_refresh(spark, sf0001, out).collect()}
+    assert set(counts) == set(reporting.REFRESH_RESULTS) and len(counts) == 25
+    first = reporting.current_run(spark, out)
+    for name in ("monthly_revenue", "seller_health_summary", "kpi_scorecard"):
+        written = reporting.read_result(spark, out, name).collect()
+        assert sorted(written, key=str) == sorted(reporting.REFRESH_RESULTS[name](m).collect(), key=str)
+        assert len(written) == counts[name]
+    with pytest.raises(Exception, match="missing"):
+        reporting.reporting_refresh(spark, str(tmp_path / "missing"), out)
+    assert reporting.current_run(spark, out) == first
