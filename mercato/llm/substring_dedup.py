@@ -8,7 +8,7 @@ meet in the same shard. Each shard builds an FM-index of its distinct segments a
 it backwards for every window to find the earliest place of those words.
 
 Segments whose anchor occurs once in the corpus can't repeat and stay at home. Copies of a
-segment are merged before they are sent.
+segment are merged before they are sent. Words are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -75,13 +75,13 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def _segments(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word codes, and per segment its anchor, first window and number of windows."""
+def _segments(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word codes, and per segment its anchor, first window, number of windows and how far into it the anchor stands."""
     codes = word_codes(text)
     anchor = min(_ANCHOR, window)
     if len(codes) < window:
         none = np.zeros(0, np.int64)
-        return codes, none, none, none
+        return codes, none, none, none, none
     grams = np.zeros(len(codes) - anchor + 1, np.uint64)
     for i in range(anchor):
         grams = (grams ^ codes[i : i + len(grams)]) * _ODD
@@ -93,9 +93,27 @@ def _segments(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np
         least, known = np.minimum(least[:-step], least[step:]), known + step
     at = (least & _PLACE).astype(np.int64)
     starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return codes, grams[at[starts]].view(np.int64), starts, np.diff(np.append(starts, len(at)))
+    return codes, grams[at[starts]].view(np.int64), starts, np.diff(np.append(starts, len(at))), at[starts] - starts
 
 
+def _packed(codes: np.ndarray, start: int, end: int, spot: int, anchor: int) -> bytes:
+    """A segment's word codes without those of its anchor, which all segments that meet share, after the anchor's spot."""
+    spot_code = np.array([spot], np.uint64)
+    return np.concatenate([spot_code, codes[start : start + spot], codes[start + spot + anchor : end]]).tobytes()
+
+
+def _unpacked(words: bytes, key: int, anchor: int) -> np.ndarray:
+    """The word codes of a packed segment; codes made from the anchor's hash stand for its words."""
+    codes = np.frombuffer(words, np.uint64)
+    spot, codes = int(codes[0]), codes[1:]
+    stand_ins = (np.uint64(key & (1 << 64) - 1) ^ np.arange(1, anchor + 1, dtype=np.uint64)) * _ODD
+    return np.concatenate([codes[:spot], stand_ins, codes[spot:]])
+
+
+def _words_in(words: bytes, window: int) -> int:
+    """How many words a packed segment has."""
+    return len(words) // 8 - 1 + min(_ANCHOR, window)
+
 def _earliest(segments: pd.DataFrame, window: int) -> Iterator[pd.DataFrame]:
     """Where each window of a shard's distinct segments first occurs, as (segment, docs, starts)."""
     alone = ~segments["anchor"].duplicated(keep=False).to_numpy()
@@ -106,7 +124,7 @@ def _earliest(segments: pd.DataFrame, window: int) -> Iterator[pd.DataFrame]:
 
 
 def _first_places(segments: pd.DataFrame, window: int) -> pd.DataFrame:
-    n = [len(w) // 4 - window + 1 for w in segments["words"]]
+    n = [_words_in(w, window) - window + 1 for w in segments["words"]]
     return pd.DataFrame({
         "segment": segments["segment"].to_numpy(),
         "docs": [np.full(k, d, "<i8").tobytes() for k, d in zip(n, segments["doc_id"], strict=True)],
@@ -116,7 +134,7 @@ def _first_places(segments: pd.DataFrame, window: int) -> pd.DataFrame:
 
 def _search(segments: pd.DataFrame, window: int) -> pd.DataFrame:
     """The same by backward search in an index of the segments."""
-    codes = [np.frombuffer(w, "<u4") for w in segments["words"]]
+    codes = [_unpacked(w, key, min(_ANCHOR, window)) for w, key in zip(segments["words"], segments["anchor"].tolist(), strict=True)]
     lengths = np.array([len(c) + 1 for c in codes])
     symbols = np.unique(np.concatenate(codes), return_inverse=True)[1] + 1
     text = np.zeros(lengths.sum(), np.int64)
@@ -178,13 +196,12 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
             for batch in batches:
                 rows = []
                 for doc_id, copy, text in zip(batch["doc_id"], batch["copy"], batch["text"], strict=True):
-                    codes, anchor, starts, n = _segments(text, window)
+                    codes, anchor, starts, n, spots = _segments(text, window)
                     place = anchor & (_BITS - 1)
                     kept = np.flatnonzero(bits[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1))
-                    short = codes.astype("<u4")
-                    for key, a, size in zip(anchor[kept].tolist(), starts[kept].tolist(), n[kept].tolist(), strict=True):
-                        part = short[a : a + size + window - 1].tobytes()
-                        name = xxhash.xxh64_intdigest(part) - (1 << 63)
+                    for key, a, size, spot in zip(*(x[kept].tolist() for x in (anchor, starts, n, spots)), strict=True):
+                        part = _packed(codes, a, a + size + window - 1, spot, min(_ANCHOR, window))
+                        name = xxhash.xxh64_intdigest(part, seed=key & (1 << 64) - 1) - (1 << 63)
                         rows.append((name, doc_id, a, key, part) if whole else (name, doc_id, a, copy))
                 yield pd.DataFrame(rows, columns=["segment", "doc_id", "start", *(["anchor", "words"] if whole else ["copy"])])
 
@@ -194,7 +211,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
-            size += sum(map(len, batch["words"])) // 4
+            size += sum(map(len, batch["words"])) // 8
             if size < _SHARD:
                 continue
             rows = pd.concat(held)
@@ -203,7 +220,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
             if whole.any():
                 yield from _earliest(rows[whole], window)
                 rows = rows[~whole]
-            held, size = [rows], sum(map(len, rows["words"])) // 4
+            held, size = [rows], sum(map(len, rows["words"])) // 8
         if held and len(rows := pd.concat(held)):
             yield from _earliest(rows, window)
 

@@ -70,6 +70,15 @@ def test_repeated_passages_match_brute_force(docs, none):
     assert substring_dedup.remove_repeated_passages(none).count() == 0
 
 
+def test_a_passage_that_differs_in_one_word_stays(spark):
+    # the 64-bit hashes of the two words agree in their lower half
+    assert (np.diff(substring_dedup.word_codes("w308851 w349479").astype("<u4")) == 0).all()
+    rest = " ".join(words(21, 19))
+    texts = [f"w308851 {rest}", f"w349479 {rest}", f"w308851 {rest}", f"{rest} w308851", f"{rest} w349479"]
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {0: 0, 1: 0, 2: 20, 3: 0, 4: 0}
+
+
 def test_near_duplicates_match_brute_force(docs, none):
     got = simhash.near_duplicates(docs).collect()
     assert len(got) == docs.count()
