@@ -83,7 +83,7 @@ def _compare(doc_ids: list, texts: list[str | None], following: list[str | None]
         replaced = len(text) // 3
         edited = text[: len(text) - replaced] + other[:replaced]
         own, changed, beside = fingerprint(text), fingerprint(edited), fingerprint(other)
-        rows.append((key, len(text), sha256(edited.encode()).hexdigest(), own.hex(), changed.hex(), likeness(own, changed), likeness(own, beside)))
+        rows.append((key, len(text), sha256(edited.encode()).hexdigest(), own, changed, likeness(own, changed), likeness(own, beside)))
     return pd.DataFrame(rows, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
@@ -102,7 +102,7 @@ def compare_with_next(docs: DataFrame, folder: str) -> DataFrame:
     first and last text, so a second, small step can pair the ends.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    result = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    result = "n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, first, ids, texts = TaskContext.get().partitionId(), True, [], []
@@ -127,8 +127,9 @@ def compare_with_next(docs: DataFrame, folder: str) -> DataFrame:
 
     fields = f"part int, place string, doc_id {kind}, text string, {result}"
     columns = [f.split()[0] for f in fields.split(", ")]
-    order = [F.col("doc_id").desc_nulls_last(), F.col("text").asc_nulls_first()]
-    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Ranges are chosen by id alone, so the sample that the driver chooses them from holds no texts.
+    by_id = F.col("doc_id").desc_nulls_last()
+    ordered = docs.select("doc_id", "text").repartitionByRange(by_id).sortWithinPartitions(by_id, F.col("text").asc_nulls_first())
     ordered.mapInPandas(pair, fields).write.parquet(folder)
     written = docs.sparkSession.read.schema(fields).parquet(folder)
 
@@ -145,4 +146,5 @@ def compare_with_next(docs: DataFrame, folder: str) -> DataFrame:
             yield _compare(list(batch["doc_id"]), list(batch["text"]), list(batch["following"]))
 
     inner = written.where("place = 'within'").select("doc_id", *columns[4:])
-    return inner.unionByName(ends.mapInPandas(pair_ends, f"doc_id {kind}, {result}"))
+    both = inner.unionByName(ends.mapInPandas(pair_ends, f"doc_id {kind}, {result}"))
+    return both.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})

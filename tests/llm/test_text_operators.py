@@ -1,5 +1,6 @@
 """Operators on texts, held against brute force, round trips and held-out rows. All texts are made up."""
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -172,9 +173,9 @@ def test_edited_texts_follow_the_next_document(spark, docs, none):
         text, other = t or "", rows[(at + 1) % len(rows)][1] or ""
         cut = len(text) // 3
         edited = text[: len(text) - cut] + other[:cut]
-        want[i, len(text), fingerprints.fingerprint(text).hex(), fingerprints.fingerprint(edited).hex()] += 1
+        want[i, len(text), fingerprints.fingerprint(text).hex(), fingerprints.fingerprint(edited).hex(), hashlib.sha256(edited.encode()).hexdigest()] += 1
     got = fingerprints.compare_with_next(docs, new_folder(spark, "test")).collect()
-    assert Counter((r.doc_id, r.n_chars, r.fingerprint, r.edited_fingerprint) for r in got) == want
+    assert Counter((r.doc_id, r.n_chars, r.fingerprint, r.edited_fingerprint, r.edited_sha256) for r in got) == want
     assert next(r.near_edited for r in got if r.doc_id == 7) == pytest.approx(2 / 3, abs=0.2)
     assert fingerprints.compare_with_next(none, new_folder(spark, "test")).count() == 0
 
