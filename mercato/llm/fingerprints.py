@@ -130,7 +130,8 @@ def compare_with_next(docs: DataFrame, folder: str) -> DataFrame:
     # Ranges are chosen by id alone, so the sample that the driver chooses them from holds no texts.
     by_id = F.col("doc_id").desc_nulls_last()
     ordered = docs.select("doc_id", "text").repartitionByRange(by_id).sortWithinPartitions(by_id, F.col("text").asc_nulls_first())
-    ordered.mapInPandas(pair, fields).write.parquet(folder)
+    # Most counts of a fingerprint are small, which zstd packs well.
+    ordered.mapInPandas(pair, fields).write.option("compression", "zstd").parquet(folder)
     written = docs.sparkSession.read.schema(fields).parquet(folder)
 
     # One row for each task: this window is as short as the list of tasks.
