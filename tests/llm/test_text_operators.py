@@ -224,6 +224,15 @@ def test_main_text_of_pages(spark):
     assert got == {i: " ".join(words(i, 30)) for i in range(5)} | {10: "A & B\n\nc d\n\nf", 11: "", 12: "", 13: "plain text"}
 
 
+def test_what_attributes_say_about_a_block():
+    """Made-up markup: an apostrophe outside quotes, an angle bracket inside them, and names that only resemble those of menus."""
+    html = ("<article><p title=it's>One</p><p>Two's</p><p title='a>b' id=\"c\">Three</p><section class='social-policy'>Four</section>"
+            "<p class='share-price'>Five</p><div class='share-buttons'>x</div><div id=disqus_thread>x</div><div class='user-replies'>x</div>"
+            "<div class=kommentare>x</div><div class='has-sidebar'>Six</div></article>")
+    kept = [text for text, role in html_text.page_blocks(html) if role == 1]
+    assert kept == ["One", "Two's", "Three", "Four", "Five", "Six"]
+
+
 def test_main_text_does_not_depend_on_how_pages_are_divided(spark):
     """A made-up site whose pages fall into many groups; the two pages of another are copies, so nothing there is repeated."""
     menu = "home news sport weather money travel"
