@@ -64,10 +64,8 @@ def build_sales_fact(m: Marketplace, path: str) -> DataFrame:
 def seller_health_scoring(m: Marketplace, folder: str, fmt: str = "csv") -> DataFrame:
     """Score and rank sellers, export the detail and the per-tier summary to `folder`
     (`detail/` and `summary/`), and return the detail as read back from the export."""
-    detail = sellers.seller_health_detail(m)
-    summary = sellers.seller_health_summary(m)
-    written = export_report(detail, f"{folder}/detail", fmt)
-    write_report(summary, f"{folder}/summary", fmt)
+    written = export_report(sellers.seller_health_detail(m), f"{folder}/detail", fmt)
+    write_report(sellers.seller_health_summary_of(written), f"{folder}/summary", fmt)
     return written
 
 
