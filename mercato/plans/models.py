@@ -58,13 +58,28 @@ def _order_features(m: Marketplace) -> DataFrame:
     )
 
 
-def _share_by(train: DataFrame, key: str, label: str, name: str, prior: float = 20.0) -> DataFrame:
-    """Smoothed training-period share of `label` per `key` (a target encoding)."""
-    overall = train.agg(F.avg(F.col(label).cast("double"))).scalar()
-    per_key = train.groupBy(key).agg(F.sum(F.col(label).cast("double")).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return per_key.select(
-        key, ((F.col("_s") + F.lit(prior) * overall) / (F.col("_n") + F.lit(prior))).alias(name)
-    )
+def _with_earlier_late_share(orders: DataFrame, keys: dict[str, str], prior: float = 20.0) -> DataFrame:
+    """`orders` with, for each column in `keys`, the late share of training orders that share its value and were bought on earlier days.
+
+    `keys` names the new column of each. Shares lean towards that of all earlier training orders,
+    which counts as `prior` orders. An order's own label and later ones never reach its shares.
+    Labels are first summed per value and day, so the running sums pass over one row for each.
+    """
+    late, trained = F.sum(F.when(F.col("is_train"), F.col("label"))), F.count_if("is_train")
+
+    def before(column: str, *within: str):
+        days = Window.partitionBy(*within or [F.lit(0)]).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(days), F.lit(0))
+
+    # One row for each day of the calendar.
+    overall = orders.groupBy("day").agg(late.alias("_late"), trained.alias("_n")).select(
+        "day", F.coalesce(F.try_divide(before("_late"), before("_n")), F.lit(0.0)).alias("_overall"))
+    orders = orders.join(overall, "day")
+    for key, name in keys.items():
+        per_day = orders.groupBy(key, "day").agg(late.alias("_late"), trained.alias("_n"), F.first("_overall").alias("_all"))
+        share = (before("_late", key) + F.lit(prior) * F.col("_all")) / (before("_n", key) + F.lit(prior))
+        orders = orders.join(per_day.select(key, "day", share.alias(name)), [key, "day"], "left")
+    return orders.drop("_overall")
 
 
 def _fit_gbt(train: DataFrame, score: DataFrame, features: list[str], label: str, out: str) -> DataFrame:
@@ -107,10 +122,12 @@ def negative_review_model(m: Marketplace) -> DataFrame:
         "order_id", vector_to_array("probability")[1].alias("p_negative"))
 
 
-def late_delivery_model(m: Marketplace) -> DataFrame:
-    """P(delivery after the estimate) for arrived orders purchased from the cutoff, from facts
-    known at approval: times, promise, items, prices, freight, and locations, including the
-    training-period late share of the customer's state and of the lead seller."""
+def late_delivery_features(m: Marketplace) -> DataFrame:
+    """Arrived orders with an estimate: whether each was late, and what was known at its approval.
+
+    That is times, promise, items, prices, freight, locations, and how often earlier orders of the
+    customer's state, the lead seller and the seller's state were late.
+    """
     labelled = m.orders.where(is_arrived() & F.col("order_estimated_delivery_date").isNotNull()).select(
         "order_id", (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("double").alias("label"))
     base = (
@@ -118,17 +135,19 @@ def late_delivery_model(m: Marketplace) -> DataFrame:
         .join(m.customers.select("customer_id", "customer_state", "customer_zip_code_prefix"), "customer_id", "left")
         .join(m.sellers.select(F.col("seller_id").alias("lead_seller"), "seller_state", "seller_zip_code_prefix"),
               "lead_seller", "left")
-    )
-    train = base.where("is_train")
-    # The per-state shares have one row per distinct state and are small, so adaptive execution
-    # broadcasts them from their measured size; the per-seller shares grow with the sellers.
-    base = (
-        base.join(_share_by(train, "customer_state", "label", "state_late_share"), "customer_state", "left")
-        .join(_share_by(train, "seller_state", "label", "seller_state_late_share"), "seller_state", "left")
-        .join(_share_by(train, "lead_seller", "label", "seller_late_share"), "lead_seller", "left")
-    )
-    base = base.withColumn("same_state", (F.col("customer_state") == F.col("seller_state")).cast("double"))
-    base = base.withColumn("zip_gap", F.abs(F.col("customer_zip_code_prefix") - F.col("seller_zip_code_prefix")).cast("double"))
+        .withColumn("same_state", (F.col("customer_state") == F.col("seller_state")).cast("double"))
+        .withColumn("zip_gap", F.abs(F.col("customer_zip_code_prefix") - F.col("seller_zip_code_prefix")).cast("double"))
+        # Orders to be scored all see the whole training period.
+        .withColumn("day", F.least(F.col("order_purchase_timestamp").cast("date"), F.to_date(F.lit(CUTOFF))))
+    ).checkpoint()
+    return _with_earlier_late_share(base, {
+        "customer_state": "state_late_share", "seller_state": "seller_state_late_share", "lead_seller": "seller_late_share"})
+
+
+def late_delivery_model(m: Marketplace) -> DataFrame:
+    """P(delivery after the estimate) for arrived orders purchased from the cutoff, learned from earlier ones
+    and from what was known at approval (see `late_delivery_features`)."""
+    base = late_delivery_features(m)
     features = ["state_late_share", "seller_late_share", "seller_state_late_share", "promised_days", "approval_days",
                 "n_items", "n_sellers", "price_sum", "freight_sum", "weekday", "month_of_year", "hour",
                 "same_state", "zip_gap"]

@@ -86,3 +86,17 @@ def test_customer_segments_cover_every_person_once(m):
                .select("customer_unique_id").distinct().count())
     assert len(got) == got.customer_unique_id.nunique() == persons
     assert sorted(got.segment.unique()) == [1, 2, 3, 4]
+
+
+def test_late_shares_come_from_earlier_orders_alone(m):
+    """Each order's shares equal those counted by hand over the training orders bought on earlier days."""
+    got = models.late_delivery_features(m).select(
+        "order_id", "day", "is_train", "label", "seller_state", "seller_state_late_share").toPandas()
+    train = got[got.is_train]
+    picked = got[got.seller_state.notna()].sort_values("order_id").iloc[::97]
+    assert len(picked) > 20
+    for row in picked.itertuples():
+        earlier = train[train.day < row.day]
+        overall = earlier.label.mean() if len(earlier) else 0.0
+        same = earlier[earlier.seller_state == row.seller_state].label
+        assert row.seller_state_late_share == pytest.approx((same.sum() + 20 * overall) / (len(same) + 20))
