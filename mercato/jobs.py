@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import (
+    cube,
     customers,
     delivery,
     geography,
@@ -22,6 +23,7 @@ from mercato.plans import (
     reviews,
     scorecard,
     sellers,
+    service_levels,
 )
 from mercato.session import job_dir
 from mercato.sources import io, loading
@@ -152,6 +154,10 @@ def approx_monthly_distinct_persons(spark: SparkSession, root: str) -> DataFrame
     return customers.approx_monthly_distinct_persons(_m(spark, root))
 
 
+def return_by_delay(spark: SparkSession, root: str) -> DataFrame:
+    return customers.return_by_delay(_m(spark, root))
+
+
 def follow_up_categories(spark: SparkSession, root: str) -> DataFrame:
     return offers.follow_up_categories(_m(spark, root))
 
@@ -206,6 +212,10 @@ def red_seller_removal_impact(spark: SparkSession, root: str) -> DataFrame:
     return sellers.red_seller_removal_impact(_m(spark, root))
 
 
+def seller_sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return service_levels.seller_sla_breaches(_m(spark, root))
+
+
 def seller_ranking(spark: SparkSession, root: str) -> DataFrame:
     return sellers.seller_ranking(_m(spark, root))
 
@@ -335,6 +345,11 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
     return io.export_report(detail, job_dir(spark, "export_report", root) + "/seller_health_detail")
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The cube as a table for reporting tools, in place of the one before."""
+    return io.export_report(cube.sales_cube(_m(spark, root)), job_dir(spark, "sales_cube", root) + "/sales_cube", fmt="parquet")
+
+
 def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
     return reporting.build_sales_fact(_m(spark, root), job_dir(spark, "build_sales_fact", root) + "/sales_fact")
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.expressions import count_when, first_match, money, month_index, month_of, percent, ratio
+from mercato.functions.expressions import SECONDS_PER_DAY, count_when, first_match, money, month_index, month_of, percent, ratio, seconds_between
 from mercato.operators.ranking import share_of_total
 from mercato.plans.facts import delivered_orders, items_per_order
+from mercato.plans.reviews import delay_status
 from mercato.sources.marketplace import Marketplace
 
 SINGLE = "1 order"
@@ -170,3 +171,33 @@ def approx_monthly_distinct_persons(m: Marketplace, rsd: float = 0.01) -> DataFr
         F.count(F.lit(1)).cast("long").alias("orders"),
         F.approx_count_distinct("customer_unique_id", rsd).cast("long").alias("persons"),
     ).orderBy("month")
+
+
+def return_by_delay(m: Marketplace) -> DataFrame:
+    """How many persons have bought again within so many days, by how late their first order came.
+
+    Days run from the first order's delivery to the next purchase after it. Persons who haven't
+    returned count for as long as they have been observed, up to the latest purchase of all orders:
+    `at_risk` persons were observed to this day without returning earlier, and `return_pct` is the share that will have
+    returned by then, estimated from every day's returns among those at risk (Kaplan-Meier).
+    Only days with a return have a row.
+    """
+    bought, delivered = "order_purchase_timestamp", "order_delivered_customer_date"
+    orders = delivered_orders(m).select("order_id", "customer_id", bought, delivered, "order_estimated_delivery_date").join(
+        m.customers.select("customer_id", "customer_unique_id"), "customer_id")
+    first = orders.where(F.col(delivered).isNotNull()).groupBy("customer_unique_id").agg(
+        F.min(F.struct(bought, "order_id", F.col(delivered).alias("arrived"), F.col("order_estimated_delivery_date").alias("due"))).alias("first")
+    ).select("customer_unique_id", "first.arrived", seconds_between("first.due", "first.arrived").alias("delay_sec"))
+    persons = orders.select("customer_unique_id", bought).join(first, "customer_unique_id").groupBy("customer_unique_id").agg(
+        F.first("arrived").alias("arrived"), F.first(delay_status()).alias("delivery_status"),
+        F.min(F.when(F.col(bought) > F.col("arrived"), F.col(bought))).alias("again"))
+    until = F.coalesce("again", m.orders.agg(F.max(bought)).scalar())
+    per_day = persons.withColumn("until", until).where("arrived <= until").groupBy(
+        "delivery_status", F.floor(seconds_between("arrived", "until") / SECONDS_PER_DAY).cast("int").alias("day")
+    ).agg(F.count(F.lit(1)).alias("persons"), F.count("again").alias("returned"))
+    # One row for each bucket and day from here on.
+    days = Window.partitionBy("delivery_status").orderBy("day")
+    at_risk = per_day.withColumn("at_risk", F.sum("persons").over(days.rowsBetween(0, Window.unboundedFollowing)))
+    stayed = F.product(1 - F.col("returned") / F.col("at_risk")).over(days)
+    return at_risk.withColumn("return_pct", 100 * (1 - stayed)).where("returned > 0").select(
+        "delivery_status", "day", "at_risk", "returned", "return_pct")

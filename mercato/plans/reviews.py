@@ -118,6 +118,11 @@ DELAY_BUCKETS = (
 DELAY_OVERFLOW = "4. 7+ days late"
 
 
+def delay_status(buckets: Sequence[tuple[float, str]] = DELAY_BUCKETS, beyond: str = DELAY_OVERFLOW) -> Column:
+    """The label of an arrived order's delay; without an estimate it is `beyond`."""
+    return first_match([(F.col("delay_sec") <= days * SECONDS_PER_DAY, label) for days, label in buckets], beyond)
+
+
 def delay_vs_reviews(
     m: Marketplace, grain: str = "item", buckets: Sequence[tuple[float, str]] = DELAY_BUCKETS, beyond: str = DELAY_OVERFLOW
 ) -> DataFrame:
@@ -127,9 +132,7 @@ def delay_vs_reviews(
     count); a NULL estimate lands in the last bucket. `grain="order"` keeps one review per order.
     `buckets` are the most days late (inclusive, ascending) and the label of each; `beyond` labels the rest.
     """
-    d = F.col("delay_sec")
-    bucket = first_match([(d <= days * SECONDS_PER_DAY, label) for days, label in buckets], beyond)
-    rows = arrived_orders(m).select("order_id", bucket.alias("delivery_status")).join(
+    rows = arrived_orders(m).select("order_id", delay_status(buckets, beyond).alias("delivery_status")).join(
         _order_review_stats(m, grain), "order_id"
     )
     per_bucket = rows.groupBy("delivery_status").agg(
