@@ -8,7 +8,7 @@ import pytest
 import pyarrow.parquet as pq
 
 from mercato import jobs
-from mercato.plans import customers, delivery, revenue, reviews, sellers
+from mercato.plans import cube, customers, delivery, revenue, reviews, sellers, service_levels
 from tests.fixtures import frame, hand_marketplace, ts
 
 
@@ -177,3 +177,33 @@ def test_limits_of_buckets_and_segments(m):
     assert [tuple(r)[:2] for r in delivery.delivery_time_buckets(m, [(14, "two weeks")], "more").collect()] == [("more", 3), ("two weeks", 1)]
     assert {r.delivery_status: r.orders for r in reviews.delay_vs_reviews(m, buckets=[(0, "in time")], beyond="late").collect()} == {"in time": 1, "late": 3}
     assert {r.frequency_segment: r.customers for r in customers.customer_frequency_cohorts(m, cap=2).collect()} == {"1 order": 2, "2+ orders": 2}
+
+
+def test_return_by_delay_counts_from_first_delivery(m):
+    # u2's first order came exactly 7 days late; the next purchase followed 33 days after it.
+    got = [tuple(r) for r in customers.return_by_delay(m).collect()]
+    assert got == [("3. Up to 7 days late", 33, 1, 1, 100.0)]
+
+
+def test_sales_cube_counts_each_order_once_in_totals(spark, m):
+    # o1 also sells an item of another category and seller.
+    more = m.order_items.unionByName(frame(spark, "order_items", [("o1", 3, "ps2", "s2", ts("2017-01-01"), D("40"), D("1"))]))
+    rows = cube.sales_cube(m.replace(order_items=more)).collect()
+    (every,) = [r for r in rows if r.level == "all"]
+    assert (every.revenue, every.orders, every.persons, every.sellers, every.late_orders, every.avg_order_value) == (D("400.00"), 5, 4, 3, 2, D("80.00"))
+    assert {r.category: (r.revenue, r.orders, r.late_orders) for r in rows if r.level == "category"} == {
+        "housewares": (D("180.00"), 2, 1), "toys": (D("160.00"), 3, 1), "cat_s3": (D("60.00"), 1, 0)}
+    assert len({r.level for r in rows}) == 8
+
+
+def test_sla_breach_ends_when_old_orders_leave_the_window(spark, m):
+    # Day of delivery in January 2017, and whether it was late; made up for the test.
+    days = [(1, True), (2, True), (11, False), (12, True), (13, True)]
+    orders = frame(spark, "orders", [
+        (f"d{d}", "c1", "delivered", ts("2016-12-01"), None, None, ts(f"2017-01-{d:02}"), ts("2016-12-31" if late else "2017-02-01")) for d, late in days])
+    items = frame(spark, "order_items", [(f"d{d}", n, "ps1", "s1", ts("2017-01-01"), D("1"), D("1")) for d, _ in days for n in (1, 2)])
+    got = service_levels.seller_sla_breaches(m.replace(orders=orders, order_items=items), days=10, min_orders=2, max_late_pct=50)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("s1", ts("2017-01-02"), ts("2017-01-11"), 1, 1, D("100.00")),
+        ("s1", ts("2017-01-13"), None, 1, 1, D("66.67")),
+    ]
