@@ -233,6 +233,14 @@ def test_what_attributes_say_about_a_block():
     assert kept == ["One", "Two's", "Three", "Four", "Five", "Six"]
 
 
+def test_page_of_links_alone_has_no_text(spark):
+    menu = "<ul><li><a href=/>Home</a><li><a href=/news>News &amp; views</a> |</ul><div><a href=/a>About</a> &middot; <a href=/b>Jobs</a></div>"
+    story = "<h1><a href=/s>A story</a></h1><div>It rained, <a href=/r>they say</a>.</div><p><a href=/m>More of it</a></p>"
+    pages = [(1, "http://a.example/1", menu), (2, "http://b.example/1", menu + story)]
+    got = html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {1: "", 2: "A story\n\nIt rained, they say.\n\nMore of it"}
+
+
 def test_main_text_does_not_depend_on_how_pages_are_divided(spark):
     """A made-up site whose pages fall into many groups; the two pages of another are copies, so nothing there is repeated."""
     menu = "home news sport weather money travel"
