@@ -110,6 +110,29 @@ def test_repeated_lines_match_brute_force(docs, none):
     assert line_dedup.remove_repeated_lines(none).count() == 0
 
 
+def removed_lines(rows):
+    """How many lines each text loses, by comparing all lines with all earlier ones."""
+    lines = sorted((i, n, frozenset(x.split())) for i, t in rows for n, x in enumerate(t.split("\n")))
+    gone = Counter()
+    for k, (i, _, w) in enumerate(lines):
+        gone[i] += any(len(w & v) >= 0.8 * len(w | v) - 1e-9 for _, _, v in lines[:k])
+    return gone
+
+
+@pytest.mark.parametrize("few", [1, 4, 100])
+def test_repeated_lines_under_frequent_and_other_words(spark, monkeypatch, few):
+    """Families of near-equal lines are found whether their words count as frequent or not."""
+    monkeypatch.setattr(line_dedup, "_FEW", few)
+    rng, rows = np.random.default_rng(3), []
+    for i in range(60):
+        lines = [words(i % 12, 20), words(1000 + i, 12)]
+        for at in rng.integers(0, 20, i % 5):
+            lines[0][at] = f"other{rng.integers(0, 9)}"
+        rows.append((i, "\n".join(map(" ".join, lines))))
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: removed_lines(rows)[i] for i, _ in rows}
+
+
 def test_benchmark_items_in_documents(spark, docs, none):
     items = [(1, " ".join(words(0, 60)[10:40])), (2, " ".join(words(0, 60)[10:30] + words(500, 10))), (3, None), (4, ""), (5, "BAFE"),
              (6, " ".join(words(5, 20000)[9000:9014]))]
