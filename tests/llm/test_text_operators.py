@@ -133,6 +133,20 @@ def test_repeated_lines_under_frequent_and_other_words(spark, monkeypatch, few):
     assert {r.doc_id: r.n_removed for r in got} == {i: removed_lines(rows)[i] for i, _ in rows}
 
 
+def test_repeated_lines_are_found_in_little_space(spark):
+    """The lines' rare words are dealt out once, not once for every comparison."""
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {str(files.apply(i)): files.apply(i).length() for i in range(files.size())}
+
+    lines = np.random.default_rng(5).integers(0, 40_000, (600, 10, 60)).tolist()
+    rows = [(i, "\n".join(" ".join(f"word{n}" for n in line) for line in text)) for i, text in enumerate(lines)]
+    docs, before = spark.createDataFrame(rows, "doc_id long, text string").checkpoint(), shuffled()
+    assert line_dedup.remove_repeated_lines(docs).where("n_removed > 0").count() == 0
+    used = sum(size for name, size in shuffled().items() if name not in before)
+    assert used < sum(len(t) for _, t in rows)
+
+
 def test_benchmark_items_in_documents(spark, docs, none):
     items = [(1, " ".join(words(0, 60)[10:40])), (2, " ".join(words(0, 60)[10:30] + words(500, 10))), (3, None), (4, ""), (5, "BAFE"),
              (6, " ".join(words(5, 20000)[9000:9014]))]
