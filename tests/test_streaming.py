@@ -68,6 +68,17 @@ def test_seller_late_counts_stream(spark, sf001, source, tmp_path):
     same(got, want)
 
 
+def test_order_streams_call_no_python_per_order(spark, sf0001, source, tmp_path, monkeypatch):
+    """Orders and items are matched by Spark itself, which takes a fraction of the time of a call for each order."""
+    monkeypatch.delattr("pyspark.sql.pandas.group_ops.PandasGroupedOpsMixin.applyInPandasWithState")
+    arrive(split(sf0001, source, "order_items", 1) + split(sf0001, source, "shop_orders", 1))
+    m = read_marketplace(spark, sf0001)
+    same(order_streams.monthly_revenue_stream(spark, source, str(tmp_path / "revenue")), revenue.monthly_revenue(m))
+    late = order_streams.seller_late_counts_stream(spark, source, str(tmp_path / "late"))
+    pairs = delivery.worst_delivery_sellers(m, min_orders=1, n=10_000, grain="order")
+    same(late, pairs.selectExpr("seller_id", "total_orders AS arrived_orders", "late_orders", "late_pct"))
+
+
 def test_review_streams(spark, odd, source, tmp_path):
     files = split(odd, source, "order_reviews", 4)
     arrive(files[:2])
