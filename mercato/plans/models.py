@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import SECONDS_PER_DAY, is_arrived, month_index, month_of, seconds_between
+from mercato.llm.stored import stored
 from mercato.plans.facts import delivered_orders, items_per_order
 from mercato.plans.reviews import dedupe_reviews
 from mercato.sources.marketplace import Marketplace
@@ -232,11 +233,12 @@ def customer_segments(m: Marketplace, k: int = 4, seed: int = 7) -> DataFrame:
         delivered_orders(m).select("order_id", "customer_id", "order_purchase_timestamp"), "order_id"
     ).join(m.customers.select("customer_id", "customer_unique_id"), "customer_id").where(
         F.col("customer_unique_id").isNotNull())
-    persons = per_order.groupBy("customer_unique_id").agg(
+    # Scaling and clustering read the persons many times; the orders are joined and grouped for them once.
+    persons = stored(per_order.groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("last"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("price_sum").alias("monetary"),
-    )
+    ), "persons")
     rfm = persons.withColumn("end", persons.agg(F.max("last")).scalar()).select(
         "customer_unique_id",
         _days("last", "end").alias("recency_days"),
