@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -133,6 +134,23 @@ def test_repeated_lines_under_frequent_and_other_words(spark, monkeypatch, few):
     assert {r.doc_id: r.n_removed for r in got} == {i: removed_lines(rows)[i] for i, _ in rows}
 
 
+def test_texts_of_long_unlike_lines_are_not_compared(spark, monkeypatch):
+    """Long lines share some rare words by chance; that alone must not have their texts fetched."""
+    chosen = random.Random(1)
+    words = [f"w{i}" for i in range(600)]
+    rows = [(i, " ".join(chosen.sample(words, 150))) for i in range(60)]
+    compared, verified = [], line_dedup._verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert line_dedup.remove_repeated_lines(docs).where("n_removed > 0").count() == 0
+    assert compared and not any(compared)
+
+
 def test_repeated_lines_are_found_in_little_space(spark):
     """The lines' rare words are dealt out once, not once for every comparison."""
     def shuffled():
