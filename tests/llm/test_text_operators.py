@@ -18,6 +18,7 @@ from mercato.llm import (
     html_text,
     language_id,
     line_dedup,
+    lookup,
     sampling,
     simhash,
     substring_dedup,
@@ -165,6 +166,21 @@ def test_repeated_lines_are_found_in_little_space(spark):
     assert used < sum(len(t) for _, t in rows)
 
 
+def test_repeated_lines_are_set_aside_once_for_all_comparisons(spark, monkeypatch):
+    """Only the first line of each word set is looked up by its words, and no row is passed through a filter of fixed size for that."""
+    split = []
+
+    def counted(rows, keys, key):
+        split.append(rows.count())
+        return lookup.without(rows, keys, key)
+
+    monkeypatch.setattr(line_dedup, "without", counted)
+    lines = [" ".join(words(i, 12)) for i in range(400)]
+    docs = spark.createDataFrame([(i, f"{lines[i % 400]}\n{lines[i * 7 % 400]}\n \t\n") for i in range(800)], "doc_id long, text string")
+    assert docs.count() == 800 and line_dedup.remove_repeated_lines(docs).agg(F.sum("n_removed")).first()[0] == 1600 - 400
+    assert sum(split) == 0
+
+
 def test_benchmark_items_in_documents(spark, docs, none):
     items = [(1, " ".join(words(0, 60)[10:40])), (2, " ".join(words(0, 60)[10:30] + words(500, 10))), (3, None), (4, ""), (5, "BAFE"),
              (6, " ".join(words(5, 20000)[9000:9014]))]
