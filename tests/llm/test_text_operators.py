@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -336,6 +337,19 @@ def test_byte_bpe_ids_and_round_trip(docs, none):
     assert byte_bpe.encode(none, vocabulary).count() == 0
 
 
+def test_tokens_of_id_lists_are_joined():
+    """Null and empty lists, a slice of a column, and numbers that no token has."""
+    tokens = byte_bpe.Vocabulary({b"a": 0, b"bc": 1, b"\xff": 3}).tokens
+    lists = pa.array([[3], [0, 1, 1], None, [], [1, 0]], pa.list_(pa.int32()))
+    assert byte_bpe.join_tokens(lists, tokens).to_pylist() == [b"\xff", b"abcbc", b"", b"", b"bca"]
+    assert byte_bpe.join_tokens(lists[1:4], tokens).to_pylist() == [b"abcbc", b"", b""]
+    assert byte_bpe.join_tokens(lists[2:4], tokens).to_pylist() == [b"", b""]
+    assert byte_bpe.join_tokens(lists[:0], tokens).to_pylist() == []
+    for unknown in (2, 4, -1):
+        with pytest.raises((ValueError, IndexError)):
+            byte_bpe.join_tokens(pa.array([[0, unknown]], pa.list_(pa.int32())), tokens)
+
+
 @needs_tokenizers
 def test_pipeline_decodes_what_it_encodes(spark, docs):
     got = corpus_pipeline.encode(spark, docs.withColumn("source", F.lit("x")), "").collect()
