load_marketplace_tables: shuffle only rows whose key repeats

Symptom: loading a table with a key read the source five times and sent whole rows through several shuffles, although keys hardly ever repeat.
Evidence: on 0.01 GB of tables, one load read 1,321,840 rows, shuffled 61 MB and took 1,433 CPU seconds a GB; the copy count was worked out anew for each part of the result.
Fix: the keys alone are grouped first. Rows with a key of their own go straight through; only rows that share a key are grouped whole, once.
Effect: at 1 GB of input CPU 1077 -> 494 s, shuffle 6.32 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 3.18 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 117 -> 68 MB; at 6 GB of input CPU 3224 -> 1355 s, shuffle 37.90 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 37.88 -> 19.07 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 1103 -> 466 s, shuffle 6.19 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 3.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 117 -> 68 MB.

@@ -11,7 +11,8 @@ Reasons, in order:
 
 Tables without a declared key (reviews, geolocation) keep repeats and can only be
 `too_long`. Repeats and key clashes are judged over the rows that passed the row-level
-checks, with aggregations rather than a window over the key: identical rows collapse into
+checks. A first look at the keys alone finds those that occur more than once; rows with any
+other key need no shuffle. The rest are judged with aggregations rather than a window over the key: identical rows collapse into
 one row with a copy count before the shuffle, so a row or key repeated a billion times
 never lands whole in one task, and the extra copies are written back out in bounded chunks
 spread over tasks.
@@ -45,7 +46,8 @@ def validate_rows(df: DataFrame, table: str) -> DataFrame:
 
     `df` may be typed (Parquet) or all text (raw CSV); text that has no value of its declared
     type is `unparseable`. Values are otherwise never changed, except
-    that trailing blanks of state codes are removed.
+    that trailing blanks of state codes are removed. The keys that repeat are looked up at once,
+    and they and their rows are kept in the checkpoint folder.
     """
     spec = TABLES[table]
     df = df.withColumnsRenamed({k: v for k, v in HEADER_ALIASES.items() if k in df.columns})
@@ -75,9 +77,19 @@ def validate_rows(df: DataFrame, table: str) -> DataFrame:
     if not spec.key:
         return checked
 
-    passed = checked.where(F.col(REASON).isNull())
-    failed = checked.where(F.col(REASON).isNotNull())
-    copies = passed.groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_copies"))
+    passed = F.col(REASON).isNull()
+    repeated = checked.where(passed).groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).checkpoint()
+    found = repeated.count()
+    if found == 0:
+        return checked
+    if found <= FEW_KEYS:
+        checked = checked.join(F.broadcast(repeated), list(spec.key), "left")
+        to_judge = passed & F.col("_rows").isNotNull()
+    else:
+        to_judge = passed
+    settled = checked.where(~to_judge).select(*spec.column_names, REASON)
+    # Written once: the variants, the kept copies and the extra ones all read it.
+    copies = checked.where(to_judge).groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
     variants = copies.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_variants"))
     distinct_rows = copies.join(variants, list(spec.key))
     kept_copy = distinct_rows.select(
@@ -86,10 +98,12 @@ def validate_rows(df: DataFrame, table: str) -> DataFrame:
     extra_copies = _expand(extra, "_extra", spec.column_names, list(spec.key)).withColumn(
         REASON, F.lit("repeated_row"))
     judged = kept_copy.unionByName(extra_copies)
-    return judged.unionByName(failed)
+    return judged.unionByName(settled)
 
 
 COPY_CHUNK = 1 << 20
+# So many repeated keys (a few ids within their length limits each) are sent to every task; with more, all rows are grouped.
+FEW_KEYS = 100_000
 
 
 def _expand(df: DataFrame, count: str, columns: list[str], spread_by: list[str]) -> DataFrame:

@@ -52,6 +52,31 @@ def test_many_copies_expand_over_chunks(spark, monkeypatch):
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("few", [0, 2, 100])
+def test_repeated_keys_judged_alike_however_many(spark, monkeypatch, few):
+    monkeypatch.setattr(loading, "FEW_KEYS", few)
+    # made-up item rows: two keys repeat; a row that fails for another reason shares one of them
+    t = dt.datetime(2018, 1, 1)
+
+    def item(order, product="p", price="1.00"):
+        return (order, 1, product, "s", t, Decimal(price), None)
+
+    rows = [item("a"), item("a"), item("a", "x" * 51), item("b"), item("b", price="2.00"), item("c"), item(None), item(None)]
+    judged = loading.validate_rows(frame(spark, "order_items", rows), "order_items")
+    assert judged.columns == [*TABLES["order_items"].column_names, loading.REASON]
+    assert reasons(judged.where("order_id IS NOT NULL")) == sorted([
+        ("", "a", 1), ("repeated_row", "a", 1), ("too_long", "a", 1), ("duplicate_key", "b", 1), ("duplicate_key", "b", 1), ("", "c", 1)])
+    assert [r.reject_reason for r in judged.where("order_id IS NULL").collect()] == ["null_key"] * 2
+
+
+def test_rows_without_repeated_keys_are_not_shuffled(spark):
+    rows = [(f"c{i}", "u", 1, "x", "SP") for i in range(5)] + [(None, "u", 1, "x", "SP")] * 2
+    judged = loading.validate_rows(frame(spark, "customers", rows), "customers")
+    assert judged.count() == 7
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
 def test_state_trailing_blank_is_not_too_long(spark):
     rows = [("c1", "u1", 1, "x", "SP "), ("c2", "u2", 2, "y", "SPX")]
     out = {r.customer_id: (r.customer_state, r.reject_reason)
