@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def seller_health_scoring(m: Marketplace, folder: str, fmt: str = "csv") -> Data
 
 
 # Results written by the full refresh, by name, each over the tables as read.
-REFRESH_RESULTS: dict[str, Callable[[Marketplace], DataFrame]] = {
+REFRESH_RESULTS: dict[str, Callable[..., DataFrame]] = {
     "table_row_counts": quality.table_row_counts,
     "order_status_breakdown": quality.order_status_breakdown,
     "order_date_coverage": quality.order_date_coverage,
@@ -99,6 +100,10 @@ REFRESH_RESULTS: dict[str, Callable[[Marketplace], DataFrame]] = {
 }
 
 
+# Results that follow from one written before them: its name, and the argument that takes it.
+FROM_EARLIER = {"revenue_growth": ("monthly_revenue", "monthly"), "seller_health_summary": ("seller_health_scoring", "scored")}
+
+
 def current_run(spark: SparkSession, out: str) -> str | None:
     """Folder of the newest completed refresh under `out`, or None."""
     return latest_version(spark, f"{out}/runs", "_COMPLETE")
@@ -119,17 +124,29 @@ def reporting_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     A run writes only into its own new folder, so a failed run leaves the previous
     completed run as the one readers see, and a rerun replaces every result.
+
+    Results that follow from another one take it as written. The rows without a parent, which both
+    audits count, stay on the executors' disks until all results are written; Spark puts them in where a plan has the same step.
     """
     run = new_version(f"{out}/runs")
     load_marketplace_tables(spark, root, f"{run}/load").collect()
     m = read_marketplace(spark, root)
     counts = []
-    for name, build in REFRESH_RESULTS.items():
-        build(m).write.parquet(f"{run}/results/{name}")
-        counts.append(
-            spark.read.parquet(f"{run}/results/{name}").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-            .select(F.lit(name).alias("result_name"), "rows")
-        )
+    orphans = [keys.persist(StorageLevel.DISK_ONLY) for keys in quality.relationship_orphans(m)]
+    try:
+        for name, build in REFRESH_RESULTS.items():
+            earlier = {}
+            if name in FROM_EARLIER:
+                source, argument = FROM_EARLIER[name]
+                earlier[argument] = spark.read.parquet(f"{run}/results/{source}")
+            build(m, **earlier).write.parquet(f"{run}/results/{name}")
+            counts.append(
+                spark.read.parquet(f"{run}/results/{name}").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+                .select(F.lit(name).alias("result_name"), "rows")
+            )
+    finally:
+        for keys in orphans:
+            keys.unpersist()
     detail = spark.read.parquet(f"{run}/results/seller_health_scoring")
     write_report(detail, f"{run}/export/seller_health_detail")
     write_report(spark.read.parquet(f"{run}/results/seller_health_summary"), f"{run}/export/seller_health_summary")

@@ -84,10 +84,14 @@ def monthly_revenue(m: Marketplace) -> DataFrame:
     )
 
 
-def revenue_growth(m: Marketplace, start: str = "2017-01-01", end: str = "2018-08-01") -> DataFrame:
+def revenue_growth(m: Marketplace, start: str = "2017-01-01", end: str = "2018-08-01", monthly: DataFrame | None = None) -> DataFrame:
     """Monthly delivered revenue in [start, end] (whole months) with the previous row's revenue,
     month-on-month growth and running total. Months without revenue are skipped, so the lag
-    is by row; growth is NULL on the first row and when the previous revenue is zero."""
+    is by row; growth is NULL on the first row and when the previous revenue is zero. `monthly`
+    is the `monthly_revenue` of the same tables, if at hand."""
+    if monthly is not None:
+        in_range = F.col("month").between(to_month(start), to_month(end))
+        return growth_of(monthly.where(in_range).select("month", F.col("monthly_revenue").alias("revenue")))
     months = delivered_order_revenue(m, start, end).groupBy("month").agg(money(F.sum("price_sum")).alias("revenue"))
     return growth_of(months)
 

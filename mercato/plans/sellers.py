@@ -126,9 +126,9 @@ def seller_health_summary_of(detail: DataFrame) -> DataFrame:
     ).orderBy(tier_order())
 
 
-def seller_health_summary(m: Marketplace, min_orders: int = 10) -> DataFrame:
-    """Per health tier, ordered Green, Yellow, Red."""
-    return seller_health_summary_of(classify_sellers(seller_metrics(m, min_orders)))
+def seller_health_summary(m: Marketplace, min_orders: int = 10, scored: DataFrame | None = None) -> DataFrame:
+    """Per health tier, ordered Green, Yellow, Red. `scored` is the `seller_health_detail` of the same tables, if at hand."""
+    return seller_health_summary_of(classify_sellers(seller_metrics(m, min_orders)) if scored is None else scored)
 
 
 def health_tier_revenue_share(m: Marketplace, min_orders: int = 10) -> DataFrame:

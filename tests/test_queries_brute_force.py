@@ -112,6 +112,31 @@ def test_seller_health_transitions_follow_each_sellers_months(m):
     assert want, "the odd-rows tables should give at least one seller two rated months"
 
 
+def test_refresh_reuses_what_results_share(spark, sf0001, tmp_path, monkeypatch):
+    m, out, plans = read_marketplace(spark, sf0001), str(tmp_path / "reports"), {}
+
+    def noted(name, build):
+        def built(m, **earlier):
+            df = build(m, **earlier)
+            plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+            return df
+        return built
+
+    names = ["relationship_audit", "integrity_checks", "monthly_revenue", "revenue_growth", "seller_health_scoring", "seller_health_summary"]
+    results = {name: reporting.REFRESH_RESULTS[name] for name in names}
+    monkeypatch.setattr(reporting, "REFRESH_RESULTS", {name: noted(name, build) for name, build in results.items()})
+    monkeypatch.setattr(reporting, "load_marketplace_tables", lambda *_: spark.range(0))
+    reporting.reporting_refresh(spark, sf0001, out).collect()
+    for name in ("relationship_audit", "integrity_checks"):
+        assert plans[name].count("InMemoryRelation") == 6, "each search for missing parents is done once"
+    for name in ("revenue_growth", "seller_health_summary"):
+        assert "Join" not in plans[name], "it follows from a written result"
+    for name, build in results.items():
+        written = reporting.read_result(spark, out, name)
+        assert written.dtypes == build(m).dtypes
+        assert sorted(written.collect(), key=str) == sorted(build(m).collect(), key=str)
+
+
 def test_refresh_writes_every_result_again(spark, sf0001, tmp_path):
     m, out = read_marketplace(spark, sf0001), str(tmp_path / "reports")
     counts = {r.result_name: r.rows for r in reporting.reporting_refresh(spark, sf0001, out).collect()}
